@@ -2,9 +2,9 @@
 
 Layout under a warehouse root (a folder in the cluster's shared storage)::
 
-    builds/<version>/<table>/          one folder per published table
-    builds/<version>/_manifest/        row counts; written last, it commits the build
-    snapshots/<version>/               later quality-snapshot refreshes
+    tables/<name>/<key>-<try>/         a validated table built from the inputs named by key
+    snapshots/<books key>/<version>/   quality snapshots of one dim_books
+    builds/<version>/                  a published build: manifest of its seven tables
     ratings_merge/<build>/b<N>-<try>/ fact_ratings and dim_users after delta batch N
     tags_merge/<build>/b<N>-<try>/    bridge_book_tags after tag delta batch N
 
@@ -37,140 +37,181 @@ def default_root(spark: SparkSession, raw_dir: str) -> str:
     return f"{shared_dir(spark)}/shelfmart/warehouse-{input_key(raw_dir)}"
 
 
-class Warehouse:
-    """Read access to the latest committed build under ``root``."""
+# Raw inputs and warehouse tables each table is built from.
+_RAW_DEPS = {
+    "dim_books": ("books_raw",),
+    "dim_tags": ("tag_names",),
+    "dim_users": ("ratings_raw", "to_read_raw"),
+    "bridge_book_tags": ("book_tags_raw",),
+    "fact_ratings": ("ratings_raw",),
+    "fact_to_read": ("to_read_raw",),
+}
+_TABLE_DEPS = {
+    "bridge_book_tags": ("dim_books", "dim_tags"),
+    "fact_ratings": ("dim_books",),
+    "fact_to_read": ("dim_books",),
+}
 
-    def __init__(self, spark: SparkSession, root: str, raw_dir: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.raw_dir = raw_dir
 
-    # -- builds --------------------------------------------------------
-    def builds(self) -> list[str]:
-        base = f"{self.root}/builds"
-        return [b for b in store.list_children(self.spark, base)
-                if store.committed(self.spark, f"{base}/{b}/_manifest")]
+class Warehouse:
+    """Validated warehouse tables of one raw-input folder.
 
-    def current_build(self) -> str | None:
-        b = self.builds()
-        return b[-1] if b else None
+    Each table is materialized on first use under ``tables/<name>/<key>-<try>``
+    where ``key`` identifies the raw files it was built from; it is written,
+    checked against its rules from the written copy, and only then marked
+    valid.  A table whose rules fail is removed again and raises, while the
+    tables it does not depend on stay usable.
+    """
 
-    def build_path(self, build: str | None = None) -> str:
-        build = build or self.current_build()
-        if build is None:
-            raise FileNotFoundError(f"no committed warehouse build under {self.root}")
-        return f"{self.root}/builds/{build}"
+    def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None):
+        self.spark = spark
+        self.raw_dir = raw_dir.rstrip("/")
+        self.root = (root or default_root(spark, raw_dir)).rstrip("/")
+        self._keys: dict[str, str] = {}
+
+    # -- identities ------------------------------------------------------
+    def raw(self, name: str) -> DataFrame:
+        return read_raw(self.spark, self.raw_dir, name)
+
+    def _raw_print(self, name: str) -> str:
+        if name not in self._keys:
+            self._keys[name] = store.fingerprint(self.spark, [raw_path(self.raw_dir, name)])
+        return self._keys[name]
+
+    def table_key(self, name: str) -> str:
+        parts = [self._raw_print(r) for r in _RAW_DEPS[name]]
+        parts += [self.table_key(t) for t in _TABLE_DEPS.get(name, ())]
+        return input_key(name + "|" + "|".join(parts))
+
+    # -- materialization -------------------------------------------------
+    def _valid_path(self, name: str) -> str | None:
+        base = f"{self.root}/tables/{name}"
+        key = self.table_key(name)
+        for child in store.list_children(self.spark, base):
+            if child.startswith(key + "-") and store.exists(self.spark, f"{base}/{child}/_VALID"):
+                return f"{base}/{child}"
+        return None
+
+    def table_path(self, name: str) -> str:
+        path = self._valid_path(name)
+        if path is None:
+            path = self._materialize(name)
+        return path
 
     def table(self, name: str) -> DataFrame:
         if name == "quality_snapshot":
             return self.snapshot()
-        return self.spark.read.parquet(f"{self.build_path()}/{name}")
-
-    def manifest(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.build_path()}/_manifest")
+        return self.spark.read.parquet(self.table_path(name))
+
+    def _build(self, name: str) -> DataFrame:
+        if name == "dim_books":
+            return ingest.load_books(self.raw("books_raw"))
+        if name == "dim_tags":
+            enforce(ingest.tags_rules(self.raw("tag_names"), self.raw("tag_names"))[:1])
+            return ingest.load_tags(self.raw("tag_names"))
+        if name == "dim_users":
+            return ingest.load_users(self.raw("ratings_raw"), self.raw("to_read_raw"))
+        if name == "bridge_book_tags":
+            return ingest.load_book_tags(self.raw("book_tags_raw"), self.table("dim_books"))
+        if name == "fact_ratings":
+            return ingest.load_ratings(self.raw("ratings_raw"))
+        if name == "fact_to_read":
+            return ingest.load_to_read(self.raw("to_read_raw"))
+        raise KeyError(name)
+
+    def _rules(self, name: str, df: DataFrame) -> list[Rule]:
+        if name == "dim_books":
+            return ingest.books_rules(df)
+        if name == "dim_tags":
+            return [Rule("dim_tags.tag_id unique", check_unique(df, ["tag_id"]))]
+        if name == "dim_users":
+            return [Rule("dim_users.user_id unique", check_unique(df, ["user_id"]))]
+        if name == "bridge_book_tags":
+            return ingest.bridge_rules(df, self.table("dim_tags"))
+        if name == "fact_ratings":
+            return ingest.ratings_rules(df, self.table("dim_books"))
+        if name == "fact_to_read":
+            return ingest.to_read_rules(df, self.table("dim_books"))
+        return []
+
+    def _materialize(self, name: str) -> str:
+        for dep in _TABLE_DEPS.get(name, ()):
+            self.table_path(dep)
+        path = f"{self.root}/tables/{name}/{self.table_key(name)}-{store.new_version_name('t')}"
+        try:
+            self._build(name).write.mode("errorifexists").parquet(path)
+            enforce(self._rules(name, self.spark.read.parquet(path)))
+        except Exception:
+            store.remove_own(self.spark, path)
+            raise
+        store.write_text(self.spark, f"{path}/_VALID", self.table_key(name))
+        return path
 
     # -- quality snapshot ------------------------------------------------
+    def _snapshot_dir(self) -> str:
+        return f"{self.root}/snapshots/{self.table_key('dim_books')}"
+
     def snapshot_path(self) -> str:
-        build = self.current_build()
-        refreshed = [v for v in store.list_children(self.spark, f"{self.root}/snapshots")
-                     if v > (build or "") and store.committed(self.spark, f"{self.root}/snapshots/{v}")]
-        if refreshed:
-            return f"{self.root}/snapshots/{refreshed[-1]}"
-        return f"{self.build_path()}/quality_snapshot"
+        base = self._snapshot_dir()
+        done = [v for v in store.list_children(self.spark, base) if store.committed(self.spark, f"{base}/{v}")]
+        if done:
+            return f"{base}/{done[-1]}"
+        return refresh_quality_snapshot(self)[1]
 
     def snapshot(self) -> DataFrame:
         return self.spark.read.parquet(self.snapshot_path())
 
-    def fingerprint(self) -> str | None:
-        build = self.current_build()
-        if build is None:
-            return None
-        return store.read_text(self.spark, f"{self.build_path(build)}/_inputs.txt")
-
+    # -- published builds ------------------------------------------------
+    def builds(self) -> list[str]:
+        base = f"{self.root}/builds"
+        return [b for b in store.list_children(self.spark, base) if store.committed(self.spark, f"{base}/{b}")]
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    def current_build(self) -> str | None:
+        b = self.builds()
+        return b[-1] if b else None
 
 
-def build_warehouse(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
-    """Initial load of all raw exports into a new committed build.
+def build_warehouse(wh: Warehouse) -> DataFrame:
+    """Initial load of all raw exports, published as one build.
 
-    Each table is written into the new build folder and checked from there
-    (keys, required columns, foreign keys, ranges).  Any violation deletes the
-    uncommitted folder this run created and raises ``IntegrityError``; the
-    previous build stays current.  Returns (table_name, row_count).
+    Tables are materialized in dependency order, each checked before it is
+    marked valid.  The build is published by writing its manifest (one row
+    per table: name, row count, folder) last; if any table fails, no manifest
+    is written and the previous build stays current.  Unchanged inputs reuse
+    the validated tables, so a rerun gives identical tables.
     """
-    wh = Warehouse(spark, root, raw_dir)
-    version = store.new_version_name()
-    out = f"{wh.root}/builds/{version}"
-    raw = {n: read_raw(spark, raw_dir, n) for n in BUILD_INPUTS}
-    try:
-        books = _write(ingest.load_books(raw["books_raw"]), f"{out}/dim_books")
-        enforce(ingest.books_rules(books))
-
-        tag_rules_raw = ingest.tags_rules(raw["tag_names"], ingest.load_tags(raw["tag_names"]))
-        enforce(tag_rules_raw[:1])
-        tags = _write(ingest.load_tags(raw["tag_names"]), f"{out}/dim_tags")
-        enforce([Rule("dim_tags.tag_id unique", check_unique(tags, ["tag_id"]))])
-
-        users = _write(ingest.load_users(raw["ratings_raw"], raw["to_read_raw"]), f"{out}/dim_users")
-
-        bridge = _write(ingest.load_book_tags(raw["book_tags_raw"], books), f"{out}/bridge_book_tags")
-        enforce(ingest.bridge_rules(bridge, tags))
-
-        ratings = _write(ingest.load_ratings(raw["ratings_raw"]), f"{out}/fact_ratings")
-        enforce(ingest.ratings_rules(ratings, books))
-
-        to_read = _write(ingest.load_to_read(raw["to_read_raw"]), f"{out}/fact_to_read")
-        enforce(ingest.to_read_rules(to_read, books))
-
-        snapshot = _write(quality_score(books), f"{out}/quality_snapshot")
-        enforce([Rule("quality_snapshot.book_id unique", check_unique(snapshot, ["book_id"]))])
-
-        tables = {"dim_books": books, "dim_tags": tags, "dim_users": users,
-                  "bridge_book_tags": bridge, "fact_ratings": ratings,
-                  "fact_to_read": to_read, "quality_snapshot": snapshot}
-        counts = [(name, tables[name].count()) for name in WAREHOUSE_TABLES]
-        store.write_text(spark, f"{out}/_inputs.txt", input_fingerprint(spark, raw_dir))
-        manifest = spark.createDataFrame(counts, "table_name string, row_count bigint").coalesce(1)
-        manifest.write.mode("errorifexists").parquet(f"{out}/_manifest")
-    except Exception:
-        store.remove_own(spark, out)
-        raise
-    return spark.read.parquet(f"{out}/_manifest")
-
-
-def input_fingerprint(spark: SparkSession, raw_dir: str) -> str:
-    return store.fingerprint(spark, [raw_path(raw_dir, n) for n in BUILD_INPUTS])
-
-
-def ensure_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None) -> Warehouse:
-    """The warehouse of ``raw_dir``, building it when no build of these inputs exists."""
-    root = root or default_root(spark, raw_dir)
-    wh = Warehouse(spark, root, raw_dir)
-    if wh.current_build() is None or wh.fingerprint() != input_fingerprint(spark, raw_dir):
-        build_warehouse(spark, raw_dir, root)
-    return wh
-
-
-def refresh_quality_snapshot(wh: Warehouse) -> DataFrame:
-    """Recompute the quality snapshot from the current dim_books as a new version.
-
-    The previous snapshot stays readable until the new folder is committed.
+    spark = wh.spark
+    paths = {}
+    for name in ("dim_books", "dim_tags", "dim_users", "bridge_book_tags", "fact_ratings", "fact_to_read"):
+        paths[name] = wh.table_path(name)
+    paths["quality_snapshot"] = wh.snapshot_path()
+    counts = [(name, spark.read.parquet(paths[name]).count(), paths[name]) for name in WAREHOUSE_TABLES]
+    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint, path string").coalesce(1)
+    out = f"{wh.root}/builds/{store.new_version_name()}"
+    manifest.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("table_name", "row_count")
+
+
+def refresh_quality_snapshot(wh: Warehouse) -> tuple[DataFrame, str]:
+    """Recompute the quality snapshot from dim_books as a new version.
+
+    The new snapshot is written to a staging folder, checked (book_id unique),
+    then copied into a new version folder; readers keep reading the previous
+    version until that folder is committed.
     """
     spark = wh.spark
-    path = f"{wh.root}/snapshots/{store.new_version_name()}"
-    fresh = quality_score(wh.table("dim_books"))
-    staged = path + "-staging"
+    base = wh._snapshot_dir()
+    version = store.new_version_name()
+    staged = f"{wh.root}/staging/{version}"
+    path = f"{base}/{version}"
     try:
-        fresh.write.mode("errorifexists").parquet(staged)
+        quality_score(wh.table("dim_books")).write.mode("errorifexists").parquet(staged)
         written = spark.read.parquet(staged)
         enforce([Rule("quality_snapshot.book_id unique", check_unique(written, ["book_id"]))])
         written.write.mode("errorifexists").parquet(path)
     finally:
         store.remove_own(spark, staged)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
 
 
 def clustered_copies(wh: Warehouse, out_root: str) -> dict[str, str]:
@@ -230,7 +271,7 @@ class RatingsMerge:
     def __init__(self, wh: Warehouse):
         self.wh = wh
         self.spark = wh.spark
-        self.base = f"{wh.root}/ratings_merge/{wh.current_build()}"
+        self.base = f"{wh.root}/ratings_merge/{wh.table_key('fact_ratings')}-{wh.table_key('dim_users')}"
 
     def last_applied(self) -> int | None:
         done = _committed_batches(self.spark, self.base)
@@ -276,7 +317,7 @@ class TagsMerge:
     def __init__(self, wh: Warehouse):
         self.wh = wh
         self.spark = wh.spark
-        self.base = f"{wh.root}/tags_merge/{wh.current_build()}"
+        self.base = f"{wh.root}/tags_merge/{wh.table_key('bridge_book_tags')}"
 
     def last_applied(self) -> int | None:
         done = _committed_batches(self.spark, self.base)
@@ -306,6 +347,6 @@ class TagsMerge:
 
 
 __all__ = [
-    "Warehouse", "build_warehouse", "ensure_warehouse", "refresh_quality_snapshot",
+    "Warehouse", "build_warehouse", "refresh_quality_snapshot",
     "clustered_copies", "RatingsMerge", "TagsMerge", "IntegrityError", "default_root",
 ]

@@ -19,12 +19,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "shelfmart", master: str | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+def build_session(app_name: str = "shelfmart", master: str | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
     return builder.getOrCreate()
@@ -53,3 +54,36 @@ def shared_dir(spark: SparkSession) -> str:
 def input_key(path: str) -> str:
     """Short stable digest of an input location, used to name derived folders."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+class Scratch:
+    """Intermediate tables of one iterative job, written to the shared folder.
+
+    Writing an iteration's result and reading it back cuts the lineage in a
+    single job (a reliable checkpoint needs two) and survives lost executors.
+    Folders are created by this object and only those are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        import uuid
+
+        self.spark = spark
+        self.path = f"{shared_dir(spark)}/shelfmart-scratch/{label}-{uuid.uuid4().hex[:12]}"
+        self._n = 0
+        self._written: list[str] = []
+
+    def save(self, df, name: str = "t", rotate: bool = True):
+        """Write ``df`` and return it read back; ``rotate`` lets ``drop_older`` remove it later."""
+        self._n += 1
+        path = f"{self.path}/{self._n:05d}-{name}"
+        df.write.parquet(path)
+        if rotate:
+            self._written.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_older(self, keep: int = 4) -> None:
+        """Remove all but the ``keep`` most recent tables this object wrote."""
+        from shelfmart.sources.store import remove_own
+
+        while len(self._written) > keep:
+            remove_own(self.spark, self._written.pop(0))

@@ -115,3 +115,10 @@ class VersionedTable:
         path = f"{self.root}/{name or new_version_name()}"
         df.write.mode("errorifexists").parquet(path)
         return path
+
+
+def input_key_of(*parts: str) -> str:
+    """Short stable digest of several input identities."""
+    import hashlib
+
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
