@@ -268,10 +268,10 @@ class RatingsMerge:
     resumes after the last committed batch, and re-applying a batch is a no-op.
     """
 
-    def __init__(self, wh: Warehouse):
+    def __init__(self, wh: Warehouse, name: str = "ratings_merge"):
         self.wh = wh
         self.spark = wh.spark
-        self.base = f"{wh.root}/ratings_merge/{wh.table_key('fact_ratings')}-{wh.table_key('dim_users')}"
+        self.base = f"{wh.root}/{name}/{wh.table_key('fact_ratings')}-{wh.table_key('dim_users')}"
 
     def last_applied(self) -> int | None:
         done = _committed_batches(self.spark, self.base)
@@ -314,10 +314,10 @@ class RatingsMerge:
 class TagsMerge:
     """Ordered, resumable application of tag delta batches to bridge_book_tags."""
 
-    def __init__(self, wh: Warehouse):
+    def __init__(self, wh: Warehouse, name: str = "tags_merge"):
         self.wh = wh
         self.spark = wh.spark
-        self.base = f"{wh.root}/tags_merge/{wh.table_key('bridge_book_tags')}"
+        self.base = f"{wh.root}/{name}/{wh.table_key('bridge_book_tags')}"
 
     def last_applied(self) -> int | None:
         done = _committed_batches(self.spark, self.base)
