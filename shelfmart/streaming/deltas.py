@@ -155,4 +155,4 @@ def stream_rating_stats(spark: SparkSession, wh: Warehouse, source_dir: str, sch
     return stats.current()
 
 
-__all__ = ["stream_ratings_merge", "stream_tags_merge", "stream_rating_stats", "RatingStats", "store"]
+__all__ = ["stream_ratings_merge", "stream_tags_merge", "stream_rating_stats", "RatingStats", "RatingsMerge", "store"]
