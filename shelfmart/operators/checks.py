@@ -57,7 +57,17 @@ class Rule:
 
 
 def enforce(rules: list[Rule]) -> None:
-    """Raise ``IntegrityError`` naming every rule that has a violation."""
-    broken = [r.name for r in rules if not r.violations.isEmpty()]
+    """Raise ``IntegrityError`` naming every rule that has a violation.
+
+    All rules are probed in one job: each contributes at most one row naming
+    itself, and only those few rows reach the driver.
+    """
+    if not rules:
+        return
+    probes = [r.violations.limit(1).select(F.lit(r.name).alias("rule")) for r in rules]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    broken = sorted({row.rule for row in union.collect()})
     if broken:
         raise IntegrityError("rule(s) broken: " + ", ".join(broken))

@@ -5,8 +5,9 @@ Layout under a warehouse root (a folder in the cluster's shared storage)::
     tables/<name>/<key>-<try>/         a validated table built from the inputs named by key
     snapshots/<books key>/<version>/   quality snapshots of one dim_books
     builds/<version>/                  a published build: manifest of its seven tables
-    ratings_merge/<build>/b<N>-<try>/ fact_ratings and dim_users after delta batch N
-    tags_merge/<build>/b<N>-<try>/    bridge_book_tags after tag delta batch N
+    ratings_merge/<key>/batches/b<N>-<try>/   validated changes (and users) of delta batch N
+    ratings_merge/<key>/versions/b<N>-<try>/  fact_ratings and dim_users compacted up to batch N
+    tags_merge/<key>/...                      the same for bridge_book_tags
 
 Nothing is ever overwritten: a build, refresh or merge step writes a new
 folder and becomes visible only once its commit marker exists, so readers of
@@ -261,89 +262,137 @@ def _attempt_path(base: str, batch_no: int) -> str:
     return f"{base}/b{batch_no:06d}-{store.new_version_name('a')}"
 
 
-class RatingsMerge:
-    """Ordered, resumable application of rating delta batches to fact_ratings.
+class _OrderedMerge:
+    """Ordered, resumable application of delta batches to one keyed table.
 
-    The folder of each applied batch records progress: after a stop the merge
-    resumes after the last committed batch, and re-applying a batch is a no-op.
+    Applying a batch validates it and records its change set (the rows it
+    upserts) in a batch folder committed by a marker; that folder is the
+    progress record.  After a stop the merge resumes after the last committed
+    batch, and a batch at or below it is skipped, so re-applying changes
+    nothing.  The current table is the last compacted version with the later
+    change sets applied (latest batch wins per key), so a batch writes only
+    its own rows; ``run`` publishes one compacted full version at the end.
     """
 
-    def __init__(self, wh: Warehouse, name: str = "ratings_merge"):
+    keys: list[str]
+    table_name: str
+
+    def __init__(self, wh: Warehouse, base: str):
         self.wh = wh
         self.spark = wh.spark
-        self.base = f"{wh.root}/{name}/{wh.table_key('fact_ratings')}-{wh.table_key('dim_users')}"
+        self.base = base
+
+    # -- to be provided by each table ----------------------------------
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _extra(self, batch: DataFrame) -> dict[str, DataFrame]:
+        return {}
+
+    # -- state -------------------------------------------------------------
+    def _done(self) -> list[tuple[int, str]]:
+        return _committed_batches(self.spark, f"{self.base}/batches")
+
+    def _compactions(self) -> list[tuple[int, str]]:
+        return _committed_batches(self.spark, f"{self.base}/versions")
 
     def last_applied(self) -> int | None:
-        done = _committed_batches(self.spark, self.base)
+        done = self._done()
         return done[-1][0] if done else None
 
-    def _state(self) -> tuple[DataFrame, DataFrame]:
-        done = _committed_batches(self.spark, self.base)
-        if not done:
-            return self.wh.table("fact_ratings"), self.wh.table("dim_users")
-        path = done[-1][1]
-        return self.spark.read.parquet(f"{path}/fact_ratings"), self.spark.read.parquet(f"{path}/dim_users")
+    def _base_table(self, name: str) -> tuple[DataFrame, int]:
+        comp = self._compactions()
+        if comp:
+            return self.spark.read.parquet(f"{comp[-1][1]}/{name}"), comp[-1][0]
+        return self.wh.table(name), -1
 
     def current(self) -> DataFrame:
-        return self._state()[0]
-
-    def current_users(self) -> DataFrame:
-        return self._state()[1]
+        table, upto = self._base_table(self.table_name)
+        pending = [path for b, path in self._done() if b > upto]
+        if not pending:
+            return table
+        changes = self.spark.read.parquet(*[f"{p}/changes" for p in pending])
+        value_cols = [c for c in table.columns if c not in self.keys]
+        latest = changes.groupBy(*self.keys).agg(
+            *[F.max_by(c, "batch_no").alias(c) for c in value_cols])
+        return table.join(latest.select(*self.keys), self.keys, "left_anti").unionByName(latest.select(*table.columns))
 
     def apply_batch(self, batch_no: int, batch: DataFrame) -> bool:
-        """Apply one batch if it is newer than the last applied one; return True if applied."""
+        """Validate one batch and record its changes, unless it was applied already."""
         last = self.last_applied()
         if last is not None and batch_no <= last:
             return False
-        fact, users = self._state()
-        books = self.wh.table("dim_books")
-        path = _attempt_path(self.base, batch_no)
-        new_users = ingest.register_users(users, batch)
-        new_fact = ingest.merge_rating_batch(fact, batch, books)
-        new_users.write.parquet(f"{path}/dim_users")
-        new_fact.write.parquet(f"{path}/fact_ratings")
+        changes = self._changes(batch).withColumn("batch_no", F.lit(batch_no))
+        path = _attempt_path(f"{self.base}/batches", batch_no)
+        changes.write.parquet(f"{path}/changes")
+        for name, df in self._extra(batch).items():
+            df.write.parquet(f"{path}/{name}")
         self.spark.createDataFrame([(batch_no,)], "batch_no int").coalesce(1).write.parquet(f"{path}/_done")
         return True
 
+    def compact(self) -> None:
+        """Publish the current table as a new full version (readers switch once it is committed)."""
+        last = self.last_applied()
+        comp = self._compactions()
+        if last is None or (comp and comp[-1][0] >= last):
+            return
+        path = _attempt_path(f"{self.base}/versions", last)
+        for name, df in self._current_tables().items():
+            df.write.parquet(f"{path}/{name}")
+        self.spark.createDataFrame([(last,)], "batch_no int").coalesce(1).write.parquet(f"{path}/_done")
+
+    def _current_tables(self) -> dict[str, DataFrame]:
+        return {self.table_name: self.current()}
+
     def run(self, delta: DataFrame) -> DataFrame:
         for b in _batches(delta):
             self.apply_batch(b, delta.where(F.col("batch_no") == b))
+        self.compact()
         return self.current()
 
 
-class TagsMerge:
-    """Ordered, resumable application of tag delta batches to bridge_book_tags."""
+class RatingsMerge(_OrderedMerge):
+    """Rating delta batches merged into fact_ratings, new users registered first."""
 
-    def __init__(self, wh: Warehouse, name: str = "tags_merge"):
-        self.wh = wh
-        self.spark = wh.spark
-        self.base = f"{wh.root}/{name}/{wh.table_key('bridge_book_tags')}"
+    keys = ["user_id", "book_id"]
+    table_name = "fact_ratings"
 
-    def last_applied(self) -> int | None:
-        done = _committed_batches(self.spark, self.base)
-        return done[-1][0] if done else None
+    def __init__(self, wh: Warehouse, name: str = "ratings_merge"):
+        super().__init__(wh, f"{wh.root}/{name}/{wh.table_key('fact_ratings')}-{wh.table_key('dim_users')}")
 
-    def current(self) -> DataFrame:
-        done = _committed_batches(self.spark, self.base)
-        if not done:
-            return self.wh.table("bridge_book_tags")
-        return self.spark.read.parquet(f"{done[-1][1]}/bridge_book_tags")
+    def _extra(self, batch: DataFrame) -> dict[str, DataFrame]:
+        return {"users": batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()}
 
-    def apply_batch(self, batch_no: int, batch: DataFrame) -> bool:
-        last = self.last_applied()
-        if last is not None and batch_no <= last:
-            return False
-        bridge = self.current()
-        path = _attempt_path(self.base, batch_no)
-        merged = ingest.merge_tag_batch(bridge, batch, self.wh.table("dim_books"), self.wh.table("dim_tags"))
-        merged.write.parquet(f"{path}/bridge_book_tags")
-        self.spark.createDataFrame([(batch_no,)], "batch_no int").coalesce(1).write.parquet(f"{path}/_done")
-        return True
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        source = ingest.rating_delta_source(batch, self.wh.table("dim_books"))
+        enforce(ingest.rating_delta_rules(source, per_batch=False))
+        return source.select("user_id", "book_id", "rating")
 
-    def run(self, delta: DataFrame) -> DataFrame:
-        for b in _batches(delta):
-            self.apply_batch(b, delta.where(F.col("batch_no") == b))
-        return self.current()
+    def current_users(self) -> DataFrame:
+        users, upto = self._base_table("dim_users")
+        pending = [path for b, path in self._done() if b > upto]
+        if not pending:
+            return users
+        added = self.spark.read.parquet(*[f"{p}/users" for p in pending])
+        return users.unionByName(added).distinct()
+
+    def _current_tables(self) -> dict[str, DataFrame]:
+        return {"fact_ratings": self.current(), "dim_users": self.current_users()}
+
+
+class TagsMerge(_OrderedMerge):
+    """Tag count delta batches merged into bridge_book_tags (counts replaced, null too)."""
+
+    keys = ["book_id", "tag_id"]
+    table_name = "bridge_book_tags"
+
+    def __init__(self, wh: Warehouse, name: str = "tags_merge"):
+        super().__init__(wh, f"{wh.root}/{name}/{wh.table_key('bridge_book_tags')}")
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        source = ingest.tag_delta_source(batch, self.wh.table("dim_books"))
+        enforce(ingest.tag_delta_rules(source, self.wh.table("dim_tags"), per_batch=False))
+        return source.select("book_id", "tag_id", "tag_count")
 
 
 __all__ = [

@@ -3,7 +3,7 @@
 Delta files arrive in a folder, each ``batch_no`` whole and in ascending
 order.  Each micro-batch is handed to ``foreachBatch``, which applies the
 batch numbers it holds in order through the same resumable merge used by the
-batch job.  A batch number is applied at most once: the merge records every
+batch job and then publishes the updated table as a new version.  A batch number is applied at most once: the merge records every
 applied batch in the shared folder, and a replayed micro-batch (after a
 crash between applying and committing the stream checkpoint) is skipped.
 """
@@ -41,6 +41,7 @@ def stream_ratings_merge(spark: SparkSession, wh: Warehouse, source_dir: str, sc
     def handle(batch: DataFrame, _batch_id: int) -> None:
         for b in _batch_numbers(batch):
             merge.apply_batch(b, batch.where(F.col("batch_no") == b))
+        merge.compact()
 
     _run(spark.readStream.schema(schema).parquet(source_dir), handle, checkpoint, available_now)
     return merge.current()
@@ -54,6 +55,7 @@ def stream_tags_merge(spark: SparkSession, wh: Warehouse, source_dir: str, schem
     def handle(batch: DataFrame, _batch_id: int) -> None:
         for b in _batch_numbers(batch):
             merge.apply_batch(b, batch.where(F.col("batch_no") == b))
+        merge.compact()
 
     _run(spark.readStream.schema(schema).parquet(source_dir), handle, checkpoint, available_now)
     return merge.current()
