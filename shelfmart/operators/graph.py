@@ -14,8 +14,18 @@ from shelfmart.operators.affinity import co_pairs
 from shelfmart.session import Scratch, shared_dir
 
 
+# Largest score table (rows) sent to every task instead of shuffling the edges:
+# two columns, about 16 bytes a row, so 4 million rows stay near 64 MB.
+BROADCAST_MAX_ROWS = 4_000_000
+
+
+def _bounded(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a table whose row count is known to be under the bound."""
+    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
+
+
 def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "book_id",
-                       damping: float = 0.85, tol: float = 1e-9, max_steps: int = 400,
+                       damping: float = 0.85, tol: float = 1e-8, max_steps: int = 400,
                        check_every: int = 2) -> DataFrame:
     """PageRank of the right-hand nodes of an undirected bipartite graph.
 
@@ -30,8 +40,10 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
     so the slowest error mode shrinks by exactly r = d^2 per two half-steps.
     The Aitken step x + (x - x_prev) r / (1 - r) removes that mode in every
     component at once, leaving only modes that decay at r times M's second
-    eigenvalue.  Iteration stops when two successive extrapolated vectors
-    differ by less than ``tol`` relative on every node.
+    eigenvalue.  Successive extrapolated vectors then differ by shrinking
+    amounts c_k with ratio q = c_k / c_(k-1); the remaining error is about
+    c_k q / (1 - q), and iteration stops when that falls below ``tol``
+    (largest relative error on any node).
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -53,8 +65,9 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
     prev_right = None
     prev_est = None
     est = None
+    prev_change = None
     for step in range(1, max_steps + 1):
-        right_scores = (e.join(left_scores, "l").groupBy("r")
+        right_scores = (e.join(_bounded(left_scores, n_l), "l").groupBy("r")
                         .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("wl"))).alias("s")))
         right_scores = scratch.save(right_scores, "right")
         if prev_right is not None and step % check_every == 0:
@@ -64,12 +77,15 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
             if prev_est is not None:
                 change = (est.join(prev_est.withColumnRenamed("s", "p"), "r")
                           .agg(F.max(F.abs(F.col("s") - F.col("p")) / F.abs(F.col("s"))).alias("c")).first()["c"])
-                if change is not None and change < tol:
-                    break
+                if change is not None and prev_change:
+                    q = change / prev_change
+                    if change == 0 or (q < 1 and change * q / (1 - q) < tol):
+                        break
+                prev_change = change
             prev_est = est
         prev_right = right_scores
         left_scores = scratch.save(
-            e.join(right_scores, "r").groupBy("l")
+            e.join(_bounded(right_scores, n_r), "r").groupBy("l")
             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("wr"))).alias("s")), "left")
         scratch.drop_older(keep=6)
     final = est if est is not None else prev_right

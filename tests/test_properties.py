@@ -144,3 +144,27 @@ def test_minhash_estimates_track_true_jaccard(spark, sf001):
              .select("est_jaccard", (F.coalesce("i", F.lit(0)) / (F.col("na") + F.col("nb") - F.coalesce("i", F.lit(0)))).alias("j")))
     for r in exact.collect():
         assert abs(r.est_jaccard - r.j) < 0.3
+
+
+def test_pagerank_matches_dense_fixed_point(spark, sf001):
+    import numpy as np
+
+    ratings = Warehouse(spark, sf001).table("fact_ratings").select("user_id", "book_id").collect()
+    users = sorted({r.user_id for r in ratings})
+    books = sorted({r.book_id for r in ratings})
+    ui = {u: i for i, u in enumerate(users)}
+    bi = {b: len(users) + i for i, b in enumerate(books)}
+    n = len(users) + len(books)
+    src = np.array([ui[r.user_id] for r in ratings] + [bi[r.book_id] for r in ratings])
+    dst = np.array([bi[r.book_id] for r in ratings] + [ui[r.user_id] for r in ratings])
+    deg = np.bincount(src, minlength=n).astype(float)
+    s = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        nxt = 0.15 / n + 0.85 * np.bincount(dst, weights=s[src] / deg[src], minlength=n)
+        done = np.max(np.abs(nxt - s)) < 1e-18
+        s = nxt
+        if done:
+            break
+    got = {r.book_id: r.score for r in jobs.book_pagerank_job(spark, sf001).collect()}
+    assert set(got) == set(books)
+    assert max(abs(got[b] - s[bi[b]]) / s[bi[b]] for b in books) < 1e-6
