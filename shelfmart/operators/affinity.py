@@ -1,7 +1,9 @@
 """Co-readership, tag affinity and per-user / per-book rating summaries.
 
-Ratings are unique per (user, book), so counting rows of a grouped join
-counts distinct users or books without a distinct aggregation.  Every
+Ratings are unique per (user, book) and bridge rows per (book, tag) -- the
+warehouse checks both keys before publishing -- so counting rows of a
+grouped join counts distinct users, books or tags without a distinct
+aggregation or an extra shuffle.  Every
 aggregation is partial before its shuffle, so hot books (one book may hold a
 large share of all ratings) are reduced map-side; adaptive execution splits
 skewed join partitions.
@@ -21,8 +23,11 @@ def item_audience(fact_ratings: DataFrame, seed: int = 1) -> DataFrame:
 
 
 def shared_readers(fact_ratings: DataFrame, seed: int = 1) -> DataFrame:
-    """For every other book, the number of distinct users who also rated the seed."""
-    audience = item_audience(fact_ratings, seed)
+    """For every other book, the number of distinct users who also rated the seed.
+
+    The semi-join needs no distinct audience, so the seed's raters are not shuffled.
+    """
+    audience = fact_ratings.where(F.col("book_id") == seed).select("user_id")
     return (
         fact_ratings.where(F.col("book_id") != seed)
         .join(audience, "user_id", "left_semi")
@@ -101,8 +106,11 @@ def co_pairs(pairs_of: DataFrame, group: str, item: str, a: str, b: str) -> Data
 def co_readership_top_k(fact_ratings: DataFrame, k: int = 10) -> DataFrame:
     """For every book, the ``k`` books most often co-rated, ties by smaller id."""
     pairs = co_pairs(fact_ratings, "user_id", "book_id", "b1", "b2")
-    both = pairs.select(F.col("b1").alias("book_id"), F.col("b2").alias("other_book_id"), "n").unionByName(
-        pairs.select(F.col("b2").alias("book_id"), F.col("b1").alias("other_book_id"), "n"))
+    # Each unordered pair is aggregated once and then mirrored row by row.
+    mirrored = F.explode(F.array(
+        F.struct(F.col("b1").alias("book_id"), F.col("b2").alias("other_book_id")),
+        F.struct(F.col("b2").alias("book_id"), F.col("b1").alias("other_book_id"))))
+    both = pairs.select(mirrored.alias("p"), "n").select("p.book_id", "p.other_book_id", "n")
     w = Window.partitionBy("book_id").orderBy(F.col("n").desc(), F.col("other_book_id").asc())
     return (
         both.withColumn("rank", F.row_number().over(w))
@@ -114,14 +122,14 @@ def co_readership_top_k(fact_ratings: DataFrame, k: int = 10) -> DataFrame:
 
 def tag_cooccurrence(bridge: DataFrame) -> DataFrame:
     """Pairs of tags (tag_a < tag_b) with the number of books carrying both."""
-    pairs = co_pairs(bridge.select("book_id", "tag_id").distinct(), "book_id", "tag_id", "tag_a", "tag_b")
+    pairs = co_pairs(bridge.select("book_id", "tag_id"), "book_id", "tag_id", "tag_a", "tag_b")
     return pairs.select("tag_a", "tag_b", F.col("n").cast("long").alias("n_books"))
 
 
 def user_tag_affinity(fact_ratings: DataFrame, bridge: DataFrame, k: int = 3, min_rating: int = 4) -> DataFrame:
     """Each user's ``k`` tags most often carried by books they rated ``min_rating`` or more."""
     liked = fact_ratings.where(F.col("rating") >= min_rating).select("user_id", "book_id")
-    tags = bridge.select("book_id", "tag_id").distinct()
+    tags = bridge.select("book_id", "tag_id")
     counts = liked.join(tags, "book_id").groupBy("user_id", "tag_id").agg(F.count(F.lit(1)).alias("n_books"))
     w = Window.partitionBy("user_id").orderBy(F.col("n_books").desc(), F.col("tag_id").asc())
     return (
@@ -139,7 +147,7 @@ def tag_average_rating(fact_ratings: DataFrame, bridge: DataFrame) -> DataFrame:
     """
     per_book = fact_ratings.groupBy("book_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
-    tags = bridge.select("book_id", "tag_id").distinct()
+    tags = bridge.select("book_id", "tag_id")
     return tags.join(per_book, "book_id").groupBy("tag_id").agg(
         F.count(F.lit(1)).alias("n_books"),
         F.sum("_n").cast("long").alias("n_ratings"),
