@@ -168,3 +168,18 @@ def test_pagerank_matches_dense_fixed_point(spark, sf001):
     got = {r.book_id: r.score for r in jobs.book_pagerank_job(spark, sf001).collect()}
     assert set(got) == set(books)
     assert max(abs(got[b] - s[bi[b]]) / s[bi[b]] for b in books) < 1e-6
+
+
+def test_duplicate_pairs_equal_all_pairs_scan(spark, sf001):
+    from shelfmart.functions.text import jaccard, trigrams
+
+    books = Warehouse(spark, sf001).table("dim_books").where(F.col("authors").isNotNull())
+    for t in (0.3, 0.6, 0.9):
+        got = {(r.book_a, r.book_b) for r in search.possible_duplicates(books, t).collect()}
+        a = books.select(F.col("book_id").alias("book_a"), "authors", trigrams(F.col("title")).alias("ta"))
+        b = books.select(F.col("book_id").alias("book_b"), "authors", trigrams(F.col("title")).alias("tb"))
+        # Test-only all-pairs scan within each author on the small table set.
+        brute = (a.join(b, "authors").where(F.col("book_a") < F.col("book_b"))
+                 .where((F.size("ta") > 0) & (F.size("tb") > 0))
+                 .where(jaccard(F.col("ta"), F.col("tb")) >= t))
+        assert got == {(r.book_a, r.book_b) for r in brute.collect()}, t
