@@ -136,3 +136,20 @@ def approx_daily_active_readers(events: DataFrame, rsd: float = 0.01) -> DataFra
     """Approximate distinct active users per day from HyperLogLog++ sketches."""
     return events.where(F.col("user_id").isNotNull()).groupBy(event_day().alias("day")).agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("est_users"))
+
+
+def reading_funnel(events: DataFrame) -> DataFrame:
+    """Per book: distinct readers who shelved, started and finished it, and the finish rate.
+
+    Events are first reduced to distinct (book, user, action) rows, so copies
+    and repeated actions count once and the per-book pass reads far fewer rows.
+    """
+    steps = ("shelved", "started", "finished")
+    acts = (events.where(F.col("book_id").isNotNull() & F.col("user_id").isNotNull()
+                         & F.col("action").isin(*steps))
+            .select("book_id", "user_id", "action").distinct())
+    counts = acts.groupBy("book_id").agg(
+        *[F.count(F.when(F.col("action") == s, 1)).cast("long").alias(f"{s}_users") for s in steps])
+    rate = F.when(F.col("started_users") > 0,
+                  F.col("finished_users").cast("double") / F.col("started_users").cast("double"))
+    return counts.withColumn("finish_rate", rate)

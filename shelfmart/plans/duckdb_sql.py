@@ -551,6 +551,19 @@ SELECT CAST(received_time AS DATE) AS day, count(*) AS rows,
 FROM shelf_events GROUP BY 1
 """)
 
+READING_FUNNEL_SQL = _q("""
+SELECT book_id,
+  count(DISTINCT user_id) FILTER (WHERE action = 'shelved') AS shelved_users,
+  count(DISTINCT user_id) FILTER (WHERE action = 'started') AS started_users,
+  count(DISTINCT user_id) FILTER (WHERE action = 'finished') AS finished_users,
+  CASE WHEN count(DISTINCT user_id) FILTER (WHERE action = 'started') > 0
+       THEN count(DISTINCT user_id) FILTER (WHERE action = 'finished')
+            / count(DISTINCT user_id) FILTER (WHERE action = 'started') END AS finish_rate
+FROM shelf_events
+WHERE book_id IS NOT NULL AND user_id IS NOT NULL AND action IN ('shelved', 'started', 'finished')
+GROUP BY book_id
+""")
+
 TABLE_PROFILE_SQL = _q("""
 SELECT 'book_id' AS column_name, count(*) AS row_count, count(*) - count(book_id) AS null_count,
   count(DISTINCT book_id) AS distinct_count, CAST(min(book_id) AS VARCHAR) AS min_value, CAST(max(book_id) AS VARCHAR) AS max_value FROM dim_books

@@ -312,6 +312,10 @@ def late_arrival_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return activity.late_arrival_report(_events(spark, raw_dir))
 
 
+def reading_funnel_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return activity.reading_funnel(_events(spark, raw_dir))
+
+
 def approx_book_reach_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return activity.approx_book_reach(_events(spark, raw_dir))
 
