@@ -183,3 +183,14 @@ def test_duplicate_pairs_equal_all_pairs_scan(spark, sf001):
                  .where((F.size("ta") > 0) & (F.size("tb") > 0))
                  .where(jaccard(F.col("ta"), F.col("tb")) >= t))
         assert got == {(r.book_a, r.book_b) for r in brute.collect()}, t
+
+
+def test_recommendations_fill_ten_when_enough_unrated_books(spark, sf001):
+    recs = jobs.user_book_recommendations_job(spark, sf001)
+    wh = Warehouse(spark, sf001)
+    final = ingest.ratings_after_deltas(wh.table("fact_ratings"), wh.raw("ratings_delta"), wh.table("dim_books"))
+    n_books = final.select("book_id").distinct().count()
+    short = (final.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
+             .join(recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left")
+             .where(F.coalesce("n", F.lit(0)) < F.least(F.lit(10), F.lit(n_books) - F.col("d"))))
+    assert short.count() == 0
