@@ -5,7 +5,7 @@ Layout under a warehouse root (a folder in the cluster's shared storage)::
     tables/<name>/<key>-<try>/         a validated table built from the inputs named by key
     snapshots/<books key>/<version>/   quality snapshots of one dim_books
     builds/<version>/                  a published build: manifest of its seven tables
-    ratings_merge/<key>/batches/b<N>-<try>/   validated changes (and users) of delta batch N
+    ratings_merge/<key>/batches/b<N>-<try>/   rows of delta batch N, flagged accepted, validated
     ratings_merge/<key>/versions/b<N>-<try>/  fact_ratings and dim_users compacted up to batch N
     tags_merge/<key>/...                      the same for bridge_book_tags
 
@@ -283,11 +283,15 @@ class _OrderedMerge:
         self.base = base
 
     # -- to be provided by each table ----------------------------------
-    def _changes(self, batch: DataFrame) -> DataFrame:
+    def _rows(self, batch: DataFrame) -> DataFrame:
+        """The batch's rows as stored: the changes, plus anything else the table needs."""
         raise NotImplementedError
 
-    def _extra(self, batch: DataFrame) -> dict[str, DataFrame]:
-        return {}
+    def _rules(self, rows: DataFrame) -> list[Rule]:
+        return []
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     # -- state -------------------------------------------------------------
     def _done(self) -> list[tuple[int, str]]:
@@ -311,7 +315,7 @@ class _OrderedMerge:
         pending = [path for b, path in self._done() if b > upto]
         if not pending:
             return table
-        changes = self.spark.read.parquet(*[f"{p}/changes" for p in pending])
+        changes = self._changes(self.spark.read.parquet(*[f"{p}/rows" for p in pending]))
         value_cols = [c for c in table.columns if c not in self.keys]
         latest = changes.groupBy(*self.keys).agg(
             *[F.max_by(c, "batch_no").alias(c) for c in value_cols])
@@ -322,11 +326,13 @@ class _OrderedMerge:
         last = self.last_applied()
         if last is not None and batch_no <= last:
             return False
-        changes = self._changes(batch).withColumn("batch_no", F.lit(batch_no))
         path = _attempt_path(f"{self.base}/batches", batch_no)
-        changes.write.parquet(f"{path}/changes")
-        for name, df in self._extra(batch).items():
-            df.write.parquet(f"{path}/{name}")
+        try:
+            self._rows(batch).withColumn("batch_no", F.lit(batch_no)).write.parquet(f"{path}/rows")
+            enforce(self._rules(self.spark.read.parquet(f"{path}/rows")))
+        except Exception:
+            store.remove_own(self.spark, path)
+            raise
         self.spark.createDataFrame([(batch_no,)], "batch_no int").coalesce(1).write.parquet(f"{path}/_done")
         return True
 
@@ -360,20 +366,30 @@ class RatingsMerge(_OrderedMerge):
     def __init__(self, wh: Warehouse, name: str = "ratings_merge"):
         super().__init__(wh, f"{wh.root}/{name}/{wh.table_key('fact_ratings')}-{wh.table_key('dim_users')}")
 
-    def _extra(self, batch: DataFrame) -> dict[str, DataFrame]:
-        return {"users": batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()}
+    def _rows(self, batch: DataFrame) -> DataFrame:
+        """Every row of the batch with ``accepted``: known book and a rating in 1..5.
+
+        All rows are kept because every user id of a batch is registered,
+        accepted or not; one write stores both the changes and the users.
+        """
+        books = self.wh.table("dim_books").select("book_id", F.lit(True).alias("_known"))
+        rows = batch.join(books, "book_id", "left")
+        accepted = ingest.valid_rating(F.col("rating")) & F.col("_known").isNotNull()
+        return rows.select("user_id", "book_id", "rating", F.coalesce(accepted, F.lit(False)).alias("accepted"))
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        source = ingest.rating_delta_source(batch, self.wh.table("dim_books"))
-        enforce(ingest.rating_delta_rules(source, per_batch=False))
-        return source.select("user_id", "book_id", "rating")
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        return rows.where("accepted").select("user_id", "book_id", "rating", "batch_no")
+
+    def _rules(self, rows: DataFrame) -> list[Rule]:
+        return ingest.rating_delta_rules(self._changes(rows), per_batch=False)
 
     def current_users(self) -> DataFrame:
         users, upto = self._base_table("dim_users")
         pending = [path for b, path in self._done() if b > upto]
         if not pending:
             return users
-        added = self.spark.read.parquet(*[f"{p}/users" for p in pending])
+        added = self.spark.read.parquet(*[f"{p}/rows" for p in pending]).select("user_id") \
+            .where(F.col("user_id").isNotNull())
         return users.unionByName(added).distinct()
 
     def _current_tables(self) -> dict[str, DataFrame]:
@@ -389,10 +405,11 @@ class TagsMerge(_OrderedMerge):
     def __init__(self, wh: Warehouse, name: str = "tags_merge"):
         super().__init__(wh, f"{wh.root}/{name}/{wh.table_key('bridge_book_tags')}")
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        source = ingest.tag_delta_source(batch, self.wh.table("dim_books"))
-        enforce(ingest.tag_delta_rules(source, self.wh.table("dim_tags"), per_batch=False))
-        return source.select("book_id", "tag_id", "tag_count")
+    def _rows(self, batch: DataFrame) -> DataFrame:
+        return ingest.tag_delta_source(batch, self.wh.table("dim_books")).select("book_id", "tag_id", "tag_count")
+
+    def _rules(self, rows: DataFrame) -> list[Rule]:
+        return ingest.tag_delta_rules(rows, self.wh.table("dim_tags"), per_batch=False)
 
 
 __all__ = [
