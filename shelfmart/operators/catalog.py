@@ -50,27 +50,43 @@ def has_metadata_key(dim_books: DataFrame, key: str = "isbn13", limit: int | Non
             .select(*cols))
 
 
+def grouping_counts(df: DataFrame, cols: list[str], sets: list[list[str]]) -> DataFrame:
+    """Row counts for several grouping sets in one expanded aggregation.
+
+    ``sets`` lists the column subsets to group by (``[]`` is the grand
+    total); ``level`` is the position of the set in ``sets``.  Columns a set
+    does not group by are null.  Every set yields its rows even for empty
+    input where it has no grouping column (the total is then 0).
+    """
+    bit = {c: 1 << (len(cols) - 1 - i) for i, c in enumerate(cols)}
+    gid_of = {sum(bit[c] for c in cols if c not in s): i for i, s in enumerate(sets)}
+    grouped = df.groupingSets([[F.col(c) for c in s] for s in sets], *cols).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
+    level = F.lit(None).cast("int")
+    for gid, i in gid_of.items():
+        level = F.when(F.col("_gid") == gid, F.lit(i)).otherwise(level)
+    out = grouped.where(F.col("_gid") != F.lit((1 << len(cols)) - 1)).select(*cols, "n", level.alias("level"))
+    if [] in sets:
+        total = df.agg(F.count(F.lit(1)).alias("n")).select(
+            *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in cols], "n",
+            F.lit(sets.index([])).alias("level"))
+        out = out.unionByName(total)
+    return out
+
+
 def language_year_rollup(dim_books: DataFrame, total_label: str = "ALL") -> DataFrame:
     """Counts by (language, year), by language and in total, in one expanded aggregation.
 
     ``level`` is 0, 1 or 2 for the three grouping sets; null languages and
     rolled-up ones both read ``ALL``.  The total row exists even for empty input.
     """
-    rolled = (
-        dim_books.rollup("language_code", "publication_year")
-        .agg(F.count(F.lit(1)).alias("n_books"), F.grouping_id().alias("_gid"))
-        .where(F.col("_gid") < 3)
-    )
-    total = dim_books.agg(F.count(F.lit(1)).alias("n_books")).select(
-        F.lit(None).cast("string").alias("language_code"), F.lit(None).cast("int").alias("publication_year"),
-        "n_books", F.lit(3).alias("_gid"))
-    both = rolled.unionByName(total)
-    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
-    return both.select(
+    sets = [["language_code", "publication_year"], ["language_code"], []]
+    counts = grouping_counts(dim_books, ["language_code", "publication_year"], sets)
+    return counts.select(
         F.coalesce(F.col("language_code"), F.lit(total_label)).alias("lang"),
         F.col("publication_year").cast("int").alias("publication_year"),
-        F.col("n_books").cast("long").alias("n_books"),
-        level.cast("int").alias("level"),
+        F.col("n").cast("long").alias("n_books"),
+        F.col("level").cast("int").alias("level"),
     )
 
 
