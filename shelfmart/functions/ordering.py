@@ -4,8 +4,8 @@
 partition.  ``global_rank`` instead range-partitions on the sort key, sorts
 each range, numbers rows inside each range and adds the row counts of all
 earlier ranges (a table with one row per range, broadcast).  The range split
-is pinned with a reliable checkpoint so every later use of the rows sees the
-same split and order.
+is pinned by writing the numbered rows to the shared folder, so every later
+use of the rows sees the same split and order.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.session import shared_dir
+from shelfmart.session import Scratch
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -32,16 +32,16 @@ def global_rank(df: DataFrame, order: list[Column], out_col: str = "r",
     ``order`` must be a total order (end it with a unique key), otherwise
     tied rows are numbered in an arbitrary but fixed way.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     parts = _num_ranges(df, num_ranges)
-    ranged = (
+    numbered = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_rng", F.shiftright(F.col("_mid"), _LOCAL_BITS))
     )
+    # Written once to the shared folder: every later use reads the same
+    # numbering, whatever the range sampling would pick on recomputation.
+    ranged = Scratch(df.sparkSession, "rank").save(numbered, "ranged", rotate=False).withColumn(
+        "_rng", F.shiftright(F.col("_mid"), _LOCAL_BITS))
     # One row per non-empty range: the number of rows in all earlier ranges.
     counts = ranged.groupBy("_rng").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -33,6 +33,29 @@ WAREHOUSE_TABLES = (
 BUILD_INPUTS = ("books_raw", "tag_names", "book_tags_raw", "ratings_raw", "to_read_raw")
 
 
+def code_key() -> str:
+    """Digest of the library's source, part of every materialized table's key.
+
+    A new release of the loading or query code therefore never reuses tables
+    an older release wrote into the same shared folder.
+    """
+    import hashlib
+    from pathlib import Path
+
+    global _CODE_KEY
+    if _CODE_KEY is None:
+        root = Path(__file__).resolve().parents[1]
+        digest = hashlib.sha1()
+        for path in sorted(root.rglob("*.py")):
+            digest.update(str(path.relative_to(root)).encode("utf-8"))
+            digest.update(path.read_bytes())
+        _CODE_KEY = digest.hexdigest()[:12]
+    return _CODE_KEY
+
+
+_CODE_KEY: str | None = None
+
+
 def default_root(spark: SparkSession, raw_dir: str) -> str:
     """Warehouse root for a raw-input folder, inside the shared checkpoint folder."""
     return f"{shared_dir(spark)}/shelfmart/warehouse-{input_key(raw_dir)}"
@@ -80,7 +103,7 @@ class Warehouse:
         return self._keys[name]
 
     def table_key(self, name: str) -> str:
-        parts = [self._raw_print(r) for r in _RAW_DEPS[name]]
+        parts = [code_key()] + [self._raw_print(r) for r in _RAW_DEPS[name]]
         parts += [self.table_key(t) for t in _TABLE_DEPS.get(name, ())]
         return input_key(name + "|" + "|".join(parts))
 
