@@ -194,3 +194,26 @@ def test_recommendations_fill_ten_when_enough_unrated_books(spark, sf001):
              .join(recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left")
              .where(F.coalesce("n", F.lit(0)) < F.least(F.lit(10), F.lit(n_books) - F.col("d"))))
     assert short.count() == 0
+
+
+def test_split_hot_groups_count_pairs_like_a_brute_force(spark):
+    from itertools import combinations
+
+    from shelfmart.operators.affinity import co_pairs
+
+    # Small made-up groups: one hot group of 40 items, a few ordinary ones,
+    # a single-item group and rows with a null group or a null item.
+    data = [(1, i) for i in range(40)]
+    data += [(2, 3), (2, 5), (2, 39), (3, 5), (3, 3), (4, 7), (None, 1), (None, 2), (5, None), (5, 3)]
+    df = spark.createDataFrame(data, "g long, item long")
+    by_group: dict = {}
+    for g, i in data:
+        if g is not None and i is not None:
+            by_group.setdefault(g, set()).add(i)
+    brute: dict = {}
+    for items in by_group.values():
+        for x, y in combinations(sorted(items), 2):
+            brute[(x, y)] = brute.get((x, y), 0) + 1
+    for block_items in (3, 7, 40, 10**6):
+        got = {(r.a, r.b): r.n for r in co_pairs(df, "g", "item", "a", "b", block_items).collect()}
+        assert got == brute, block_items
