@@ -217,3 +217,36 @@ def test_split_hot_groups_count_pairs_like_a_brute_force(spark):
     for block_items in (3, 7, 40, 10**6):
         got = {(r.a, r.b): r.n for r in co_pairs(df, "g", "item", "a", "b", block_items).collect()}
         assert got == brute, block_items
+
+
+def test_reader_communities_equal_union_find_over_pair_counts(spark, sf001):
+    from collections import defaultdict
+    from itertools import combinations
+
+    liked = Warehouse(spark, sf001).table("fact_ratings").where("rating >= 4").select("user_id", "book_id")
+    by_user = defaultdict(list)
+    for r in liked.collect():
+        by_user[r.user_id].append(r.book_id)
+    shared = defaultdict(int)
+    for books in by_user.values():
+        for pair in combinations(sorted(books), 2):
+            shared[pair] += 1
+    parent = {b: b for books in by_user.values() for b in books}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for (x, y), n in shared.items():
+        if n >= 3:
+            rx, ry = find(x), find(y)
+            if rx != ry:
+                parent[max(rx, ry)] = min(rx, ry)
+    members = defaultdict(list)
+    for b in parent:
+        members[find(b)].append(b)
+    want = {b: (min(m), len(m)) for m in members.values() for b in m}
+    got = {r.book_id: (r.community, r.size) for r in jobs.reader_communities_job(spark, sf001).collect()}
+    assert got == want
