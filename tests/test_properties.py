@@ -217,6 +217,11 @@ def test_split_hot_groups_count_pairs_like_a_brute_force(spark):
     for block_items in (3, 7, 40, 10**6):
         got = {(r.a, r.b): r.n for r in co_pairs(df, "g", "item", "a", "b", block_items).collect()}
         assert got == brute, block_items
+    # Composite bucket keys (as in MinHash bands and title prefixes) behave the same.
+    keyed = df.where(F.col("g").isNotNull()).select(F.struct("g", F.lit("band")).alias("bucket"), "item")
+    for block_items in (2, 10**6):
+        got = {(r.a, r.b): r.n for r in co_pairs(keyed, "bucket", "item", "a", "b", block_items).collect()}
+        assert got == brute, block_items
 
 
 def test_reader_communities_equal_union_find_over_pair_counts(spark, sf001):
