@@ -32,14 +32,21 @@ def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, on: list[str] | str,
                       parent_on: list[str] | str | None = None) -> DataFrame:
-    """Child rows whose non-null key is absent from the parent."""
+    """Non-null child key values absent from the parent, with their child row count ``n_rows``.
+
+    Child keys are counted before the anti-join, so each task sends one row
+    per key instead of every child row: a fact table's hot key (one book with
+    a third of all ratings) is reduced map-side, and the join moves at most
+    one row per distinct key.
+    """
     child_keys = [on] if isinstance(on, str) else list(on)
     parent_keys = child_keys if parent_on is None else ([parent_on] if isinstance(parent_on, str) else list(parent_on))
     p = parent.select(*[F.col(pk).alias(ck) for pk, ck in zip(parent_keys, child_keys)]).distinct()
-    c = child
+    c = child.select(*child_keys)
     for k in child_keys:
         c = c.where(F.col(k).isNotNull())
-    return c.join(p, child_keys, "left_anti")
+    counted = c.groupBy(*child_keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.join(p, child_keys, "left_anti")
 
 
 def check_range(df: DataFrame, col: str, lo, hi) -> DataFrame:

@@ -195,3 +195,15 @@ def test_connected_components_match_union_find(spark):
     nd = spark.createDataFrame([(n,) for n in nodes], "node long")
     got = {r.node: (r.component, r.size) for r in graph.connected_components(nd, e).collect()}
     assert got == expected
+
+
+def test_foreign_key_check_reports_each_orphan_key_once_with_its_rows(spark):
+    from shelfmart.operators.checks import check_foreign_key
+
+    parent = spark.createDataFrame([(1,), (2,), (None,)], "book_id long")
+    child = spark.createDataFrame(
+        [(1, 10)] * 50 + [(3, 11), (3, 12), (4, 13), (None, 14), (2, 15)], "book_id long, user_id long")
+    got = {(r.book_id, r.n_rows) for r in check_foreign_key(child, parent, "book_id").collect()}
+    assert got == {(3, 2), (4, 1)}
+    renamed = parent.withColumnRenamed("book_id", "id")
+    assert check_foreign_key(child.where("book_id <= 2"), renamed, "book_id", "id").isEmpty()
