@@ -177,7 +177,7 @@ class Warehouse:
 
     def snapshot_path(self) -> str:
         base = self._snapshot_dir()
-        done = [v for v in store.list_children(self.spark, base) if store.committed(self.spark, f"{base}/{v}")]
+        done = [v for v in store.list_children(self.spark, base) if store.exists(self.spark, f"{base}/{v}/_VALID")]
         if done:
             return f"{base}/{done[-1]}"
         return refresh_quality_snapshot(self)[1]
@@ -219,22 +219,20 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
 def refresh_quality_snapshot(wh: Warehouse) -> tuple[DataFrame, str]:
     """Recompute the quality snapshot from dim_books as a new version.
 
-    The new snapshot is written to a staging folder, checked (book_id unique),
-    then copied into a new version folder; readers keep reading the previous
-    version until that folder is committed.
+    The new snapshot is written once into a new version folder, checked
+    from the written copy (book_id unique) and only then marked valid;
+    readers keep reading the previous valid version until then.
     """
     spark = wh.spark
-    base = wh._snapshot_dir()
-    version = store.new_version_name()
-    staged = f"{wh.root}/staging/{version}"
-    path = f"{base}/{version}"
+    path = f"{wh._snapshot_dir()}/{store.new_version_name()}"
     try:
-        quality_score(wh.table("dim_books")).write.mode("errorifexists").parquet(staged)
-        written = spark.read.parquet(staged)
+        quality_score(wh.table("dim_books")).write.mode("errorifexists").parquet(path)
+        written = spark.read.parquet(path)
         enforce([Rule("quality_snapshot.book_id unique", check_unique(written, ["book_id"]))])
-        written.write.mode("errorifexists").parquet(path)
-    finally:
-        store.remove_own(spark, staged)
+    except Exception:
+        store.remove_own(spark, path)
+        raise
+    store.write_text(spark, f"{path}/_VALID", "quality_snapshot")
     return spark.read.parquet(path), path
 
 
