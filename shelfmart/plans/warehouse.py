@@ -209,8 +209,16 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
     for name in ("dim_books", "dim_tags", "dim_users", "bridge_book_tags", "fact_ratings", "fact_to_read"):
         paths[name] = wh.table_path(name)
     paths["quality_snapshot"] = wh.snapshot_path()
-    counts = [(name, spark.read.parquet(paths[name]).count(), paths[name]) for name in WAREHOUSE_TABLES]
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint, path string").coalesce(1)
+    # All seven row counts in one job, written straight into the manifest.
+    per_table = [
+        spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count", F.lit(paths[name]).alias("path"))
+        for name in WAREHOUSE_TABLES
+    ]
+    manifest = per_table[0]
+    for part in per_table[1:]:
+        manifest = manifest.unionByName(part)
+    manifest = manifest.coalesce(1)
     out = f"{wh.root}/builds/{store.new_version_name()}"
     manifest.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("table_name", "row_count")
