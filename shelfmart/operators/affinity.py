@@ -110,7 +110,8 @@ def co_pairs(pairs_of: DataFrame, group: str, item: str, a: str, b: str,
     (i, j) for every j >= i and to (h, i) for every h <= i, and each pair of
     items meets at exactly one key (lower block, higher block).
     """
-    rows = pairs_of.select(group, item)
+    # Rows with a null group or item never form a pair.
+    rows = pairs_of.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull())
     hot = (
         rows.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
         .where(F.col("_d") > block_items)

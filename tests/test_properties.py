@@ -203,7 +203,7 @@ def test_split_hot_groups_count_pairs_like_a_brute_force(spark):
 
     # Small made-up groups: one hot group of 40 items, a few ordinary ones,
     # a single-item group and rows with a null group or a null item.
-    data = [(1, i) for i in range(40)]
+    data = [(1, i) for i in range(40)] + [(1, None)]
     data += [(2, 3), (2, 5), (2, 39), (3, 5), (3, 3), (4, 7), (None, 1), (None, 2), (5, None), (5, 3)]
     df = spark.createDataFrame(data, "g long, item long")
     by_group: dict = {}
