@@ -255,3 +255,20 @@ def test_reader_communities_equal_union_find_over_pair_counts(spark, sf001):
     want = {b: (min(m), len(m)) for m in members.values() for b in m}
     got = {r.book_id: (r.community, r.size) for r in jobs.reader_communities_job(spark, sf001).collect()}
     assert got == want
+
+
+def test_recommendations_with_ids_beyond_32_bits(spark, sf001):
+    from shelfmart.operators.models import recommend_books
+
+    wh = Warehouse(spark, sf001)
+    shift_u, shift_b = 1 << 40, 1 << 35
+    ratings = wh.table("fact_ratings").select(
+        (F.col("user_id") + shift_u).alias("user_id"), (F.col("book_id") + shift_b).alias("book_id"), "rating")
+    recs = recommend_books(ratings, 10)
+    assert recs.where((F.col("user_id") < shift_u) | (F.col("book_id") < shift_b)).isEmpty()
+    assert recs.join(ratings, ["user_id", "book_id"], "left_semi").isEmpty()
+    n_books = ratings.select("book_id").distinct().count()
+    short = (ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
+             .join(recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left")
+             .where(F.coalesce("n", F.lit(0)) < F.least(F.lit(10), F.lit(n_books) - F.col("d"))))
+    assert short.isEmpty()
