@@ -272,3 +272,30 @@ def test_recommendations_with_ids_beyond_32_bits(spark, sf001):
              .join(recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left")
              .where(F.coalesce("n", F.lit(0)) < F.least(F.lit(10), F.lit(n_books) - F.col("d"))))
     assert short.isEmpty()
+
+
+def test_pair_counter_matches_brute_force_on_random_groups(spark):
+    from itertools import combinations
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from shelfmart.operators.affinity import co_pairs
+
+    rows_st = st.sets(st.tuples(st.integers(0, 4), st.integers(0, 30)), min_size=1, max_size=80)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows=rows_st, block_items=st.integers(1, 12))
+    def check(rows, block_items):
+        df = spark.createDataFrame(sorted(rows), "g long, item long")
+        by_group: dict = {}
+        for g, i in rows:
+            by_group.setdefault(g, set()).add(i)
+        want: dict = {}
+        for items in by_group.values():
+            for pair in combinations(sorted(items), 2):
+                want[pair] = want.get(pair, 0) + 1
+        got = {(r.a, r.b): r.n for r in co_pairs(df, "g", "item", "a", "b", block_items).collect()}
+        assert got == want
+
+    check()
