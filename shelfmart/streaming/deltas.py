@@ -3,9 +3,10 @@
 Delta files arrive in a folder, each ``batch_no`` whole and in ascending
 order.  Each micro-batch is handed to ``foreachBatch``, which applies the
 batch numbers it holds in order through the same resumable merge used by the
-batch job and then publishes the updated table as a new version.  A batch number is applied at most once: the merge records every
-applied batch in the shared folder, and a replayed micro-batch (after a
-crash between applying and committing the stream checkpoint) is skipped.
+batch job and then publishes the updated table as a new version.  A batch
+number is applied at most once: the merge records every applied batch in the
+shared folder, and a replayed micro-batch (after a crash between applying
+and committing the stream checkpoint) is skipped.
 """
 
 from __future__ import annotations
