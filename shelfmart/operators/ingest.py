@@ -278,7 +278,8 @@ def bridge_after_deltas(bridge: DataFrame, delta: DataFrame, dim_books: DataFram
 
 
 __all__ = [
-    "IntegrityError", "enforce", "upsert", "rating_delta_rules", "valid_rating", "clean_catalog", "pack_metadata", "load_books", "load_tags", "load_users",
+    "IntegrityError", "enforce", "upsert", "rating_delta_rules", "valid_rating", "clean_catalog",
+    "pack_metadata", "load_books", "load_tags", "load_users",
     "register_users", "resolve_external_ids", "load_book_tags", "load_ratings", "load_to_read",
     "rating_delta_source", "merge_rating_batch", "ratings_after_deltas", "tag_delta_source",
     "merge_tag_batch", "bridge_after_deltas", "meta_long", "external_id_map",
