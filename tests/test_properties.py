@@ -299,3 +299,21 @@ def test_pair_counter_matches_brute_force_on_random_groups(spark):
         assert got == want
 
     check()
+
+
+def test_seed_filter_and_columns_reach_the_scan(spark, sf001, capsys):
+    jobs.shared_readers_job(spark, sf001).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(book_id,1)" in plan
+    assert "ReadSchema: struct<user_id:bigint,book_id:bigint>" in plan
+    assert "rating" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_first_deliveries_keep_one_row_per_id_before_the_shuffle(spark, capsys):
+    # Made-up deliveries: event 1 delivered twice.
+    events = spark.createDataFrame([(1, 5), (1, 3), (2, 1)], "event_id long, received_time long")
+    kept = activity.first_deliveries(events)
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, 3), (2, 1)]
+    kept.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "WindowGroupLimit" in plan and "Partial" in plan
