@@ -317,3 +317,14 @@ def test_first_deliveries_keep_one_row_per_id_before_the_shuffle(spark, capsys):
     kept.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_split_pair_counts_are_summed_before_their_shuffle(spark, capsys):
+    from shelfmart.operators.affinity import co_pairs
+
+    # Made-up groups: group 1 is hot for a block size of 3.
+    df = spark.createDataFrame([(1, i) for i in range(12)] + [(2, 1), (2, 2)], "g long, item long")
+    co_pairs(df, "g", "item", "a", "b", 3).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "partial_count" in plan
+    assert "BroadcastHashJoin" in plan
