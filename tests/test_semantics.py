@@ -207,3 +207,12 @@ def test_foreign_key_check_reports_each_orphan_key_once_with_its_rows(spark):
     assert got == {(3, 2), (4, 1)}
     renamed = parent.withColumnRenamed("book_id", "id")
     assert check_foreign_key(child.where("book_id <= 2"), renamed, "book_id", "id").isEmpty()
+
+
+def test_foreign_key_check_on_composite_keys(spark):
+    from shelfmart.operators.checks import check_foreign_key
+
+    parent = spark.createDataFrame([(1, 1), (1, 2)], "a long, b long")
+    child = spark.createDataFrame([(1, 1), (1, 1), (1, 3), (2, 1), (None, 9)], "a long, b long")
+    got = {(r.a, r.b, r.n_rows) for r in check_foreign_key(child, parent, ["a", "b"]).collect()}
+    assert got == {(1, 3, 1), (2, 1, 1)}
