@@ -190,10 +190,12 @@ def remove_seen_passages(docs: DataFrame, order: str = "doc_id", text: str = "te
     scratch = Scratch(docs.sparkSession, "automata")
 
     same = Window.partitionBy("key", "body").orderBy("_order", "_row", "place")
+    # Only the first document with some surroundings decides whether a key is mixed; the others are dealt out evenly.
+    different = Window.partitionBy(F.when(F.col("known"), F.xxhash64("_row", "place")).otherwise(F.col("key")))
     anchors = (keyed.select("_order", "_row", text)
                .mapInArrow(_anchors(text, window, key), "key long, body long, _order long, _row long, place long")
                .withColumn("known", F.col("_order") > F.first("_order").over(same))
-               .withColumn("mixed", F.min("body").over(Window.partitionBy("key")) != F.max("body").over(Window.partitionBy("key")))
+               .withColumn("mixed", F.min("body").over(different) != F.max("body").over(different))
                .filter("known or mixed").select("key", "_row", "place", "known"))
     anchors = scratch.save(anchors, "anchors")
 

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.llm import automata, decontamination, packing, quality, simhash, suffixes
+from shelfmart.llm import (
+    automata, decontamination, hosts, languages, neighbours, packing, pages, quality, simhash, suffixes,
+)
+
+#: Verdicts by host and path prefix, for hosts and all their subdomains.
+URL_RULES: list[hosts.Rule] = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +65,27 @@ def benchmark_overlaps_job(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def judged_urls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, matching rule and verdict of every page's URL."""
+    judged = hosts.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth of them is held out of learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = languages.identify_languages(_table(spark, folder, "documents"), held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def main_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of every page."""
+    return pages.extract_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")

@@ -137,11 +137,13 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", window: int = 200
     scratch = Scratch(docs.sparkSession, "suffixes")
 
     ordered = Window.partitionBy("key", "body").orderBy("_row", "place")
+    # One row per distinct surroundings decides whether a key is mixed; its copies are dealt out evenly.
+    different = Window.partitionBy(F.when(F.col("first"), F.col("key")).otherwise(F.xxhash64("_row", "place")))
     anchors = (keyed.select("_row", text)
                .mapInArrow(_anchors(text, window, key), "key long, body long, _row long, place long")
                .withColumn("first", F.row_number().over(ordered) == 1)
                .withColumn("known", ~F.col("first") | F.lead("place").over(ordered).isNotNull())
-               .withColumn("mixed", F.min("body").over(Window.partitionBy("key")) != F.max("body").over(Window.partitionBy("key")))
+               .withColumn("mixed", F.min("body").over(different) != F.max("body").over(different))
                .filter("known or mixed")
                .select("key", "_row", "place", "known", (F.col("mixed") & F.col("first")).alias("wanted")))
     anchors = scratch.save(anchors, "anchors")
