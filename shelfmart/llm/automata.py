@@ -83,11 +83,18 @@ def _anchors(text: str, window: int, key: int):
         for batch in batches:
             code, _, _, offsets = codes.words(*codes.utf8(batch.column(text)))
             found = windows.units(code, offsets, window, key)
+            order, row = (codes.numbers(batch.column(c))[found["sequence"]] for c in ("_order", "_row"))
+            place = found["start"] * width + found["more"]
+            # A copy in an earlier document of this batch proves a unit: it need not meet others and is dealt out evenly.
+            by_order = np.argsort(order, kind="stable")
+            first = np.empty_like(by_order)
+            first[by_order] = by_order[codes.copies(found["key"][by_order], found["body"][by_order])[0]]
+            sure = order > order[first]
+            found["key"][sure] = codes.mix(row[sure].view(np.uint64) + codes.mix(place[sure].view(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found["key"].view(np.int64)), pa.array(found["body"].view(np.int64)),
-                 *(batch.column(c).take(pa.array(found["sequence"])) for c in ("_order", "_row")),
-                 pa.array(found["start"] * width + found["more"])],
-                names=["key", "body", "_order", "_row", "place"])
+                 pa.array(order), pa.array(row), pa.array(place), pa.array(sure)],
+                names=["key", "body", "_order", "_row", "place", "sure"])
 
     return scan
 
@@ -193,8 +200,8 @@ def remove_seen_passages(docs: DataFrame, order: str = "doc_id", text: str = "te
     # Only the first document with some surroundings decides whether a key is mixed; the others are dealt out evenly.
     different = Window.partitionBy(F.when(F.col("known"), F.xxhash64("_row", "place")).otherwise(F.col("key")))
     anchors = (keyed.select("_order", "_row", text)
-               .mapInArrow(_anchors(text, window, key), "key long, body long, _order long, _row long, place long")
-               .withColumn("known", F.col("_order") > F.first("_order").over(same))
+               .mapInArrow(_anchors(text, window, key), "key long, body long, _order long, _row long, place long, sure boolean")
+               .withColumn("known", F.col("sure") | (F.col("_order") > F.first("_order").over(same)))
                .withColumn("mixed", F.min("body").over(different) != F.max("body").over(different))
                .filter("known or mixed").select("key", "_row", "place", "known"))
     anchors = scratch.save(anchors, "anchors")

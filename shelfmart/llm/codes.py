@@ -161,3 +161,14 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int = 1 << 1
             held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def copies(key: np.ndarray, body: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows with a key and a body: the first row of the same pair, and how many such rows come before."""
+    order = np.lexsort((body, key))
+    new = np.ones(len(order), bool)
+    new[1:] = (key[order[1:]] != key[order[:-1]]) | (body[order[1:]] != body[order[:-1]])
+    head = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    first, before = np.empty_like(order), np.empty_like(order)
+    first[order], before[order] = order[head], np.arange(len(order)) - head
+    return first, before

@@ -32,10 +32,14 @@ def _anchors(text: str, window: int, key: int):
             for first, end in codes.runs(offsets, 1 << 22):
                 part = data[offsets[first]:offsets[end]]
                 found = windows.units(codes.BYTE_CODES[part], offsets[first:end + 1] - offsets[first], window, key)
+                # Two copies of a unit prove the others here: those need not meet any more and are dealt out evenly.
+                sure = codes.copies(found["key"], found["body"])[1] > 1
+                place = found["start"] * width + found["more"]
+                row = rows[first + found["sequence"]]
+                found["key"][sure] = codes.mix(row[sure].view(np.uint64) + codes.mix(place[sure].view(np.uint64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found["key"].view(np.int64)), pa.array(found["body"].view(np.int64)),
-                     pa.array(rows[first + found["sequence"]]), pa.array(found["start"] * width + found["more"])],
-                    names=["key", "body", "_row", "place"])
+                     pa.array(row), pa.array(place), pa.array(sure)], names=["key", "body", "_row", "place", "sure"])
 
     return scan
 
@@ -140,9 +144,9 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", window: int = 200
     # One row per distinct surroundings decides whether a key is mixed; its copies are dealt out evenly.
     different = Window.partitionBy(F.when(F.col("first"), F.col("key")).otherwise(F.xxhash64("_row", "place")))
     anchors = (keyed.select("_row", text)
-               .mapInArrow(_anchors(text, window, key), "key long, body long, _row long, place long")
+               .mapInArrow(_anchors(text, window, key), "key long, body long, _row long, place long, sure boolean")
                .withColumn("first", F.row_number().over(ordered) == 1)
-               .withColumn("known", ~F.col("first") | F.lead("place").over(ordered).isNotNull())
+               .withColumn("known", F.col("sure") | ~F.col("first") | F.lead("place").over(ordered).isNotNull())
                .withColumn("mixed", F.min("body").over(different) != F.max("body").over(different))
                .filter("known or mixed")
                .select("key", "_row", "place", "known", (F.col("mixed") & F.col("first")).alias("wanted")))
