@@ -100,17 +100,17 @@ def event_day(ts: str = "event_time") -> Column:
 
 
 def daily_active_readers(events: DataFrame) -> DataFrame:
-    """Per event day: distinct events and distinct active users (copies count once)."""
-    return events.groupBy(event_day().alias("day")).agg(
-        F.count_distinct("event_id").cast("long").alias("events"),
+    """Per event day: distinct events and distinct active users (only first deliveries count)."""
+    return first_deliveries(events).groupBy(event_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").cast("long").alias("active_users"))
 
 
 def book_daily_activity(events: DataFrame) -> DataFrame:
-    """Per (book, day, action): distinct events and distinct readers."""
-    return events.where(F.col("book_id").isNotNull()).groupBy(
+    """Per (book, day, action): first deliveries and their distinct readers."""
+    return first_deliveries(events).where(F.col("book_id").isNotNull()).groupBy(
         "book_id", event_day().alias("day"), "action").agg(
-        F.count_distinct("event_id").cast("long").alias("events"),
+        F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").cast("long").alias("readers"))
 
 

@@ -188,7 +188,7 @@ def author_book_stats(dim_books: DataFrame) -> DataFrame:
         "book_id", "ratings_count", "avg_rating",
         F.explode(F.split(F.col("authors"), ",")).alias("_raw"))
     names = names.select("book_id", "ratings_count", "avg_rating",
-                         F.regexp_replace("_raw", r"^\s+|\s+$", "").alias("author")).where(F.col("author") != "")
+                         F.regexp_replace("_raw", r"(?U)^\s+|\s+$", "").alias("author")).where(F.col("author") != "")
     per_book = names.dropDuplicates(["book_id", "author"])
     return per_book.groupBy("author").agg(
         F.count(F.lit(1)).alias("n_books"),

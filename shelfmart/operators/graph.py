@@ -43,7 +43,8 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
     eigenvalue.  Successive extrapolated vectors then differ by shrinking
     amounts c_k with ratio q = c_k / c_(k-1); the remaining error is about
     c_k q / (1 - q), and iteration stops when that falls below ``tol``
-    (largest relative error on any node).
+    (largest relative error on any node).  It is an error if that takes more
+    than ``max_steps`` steps.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -77,9 +78,11 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
             if prev_est is not None:
                 change = (est.join(prev_est.withColumnRenamed("s", "p"), "r")
                           .agg(F.max(F.abs(F.col("s") - F.col("p")) / F.abs(F.col("s"))).alias("c")).first()["c"])
+                if change == 0:
+                    break
                 if change is not None and prev_change:
                     q = change / prev_change
-                    if change == 0 or (q < 1 and change * q / (1 - q) < tol):
+                    if q < 1 and change * q / (1 - q) < tol:
                         break
                 prev_change = change
             prev_est = est
@@ -88,8 +91,9 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
             e.join(_bounded(right_scores, n_r), "r").groupBy("l")
             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("wr"))).alias("s")), "left")
         scratch.drop_older(keep=6)
-    final = est if est is not None else prev_right
-    return final.select(F.col("r").alias(right), F.col("s").alias("score"))
+    else:
+        raise RuntimeError(f"PageRank did not converge within {max_steps} steps")
+    return est.select(F.col("r").alias(right), F.col("s").alias("score"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -122,6 +126,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if sig == last_sig:
             break
         last_sig = sig
+    else:
+        raise RuntimeError(f"components were still changing after {max_rounds} rounds")
     label = cur.groupBy("u").agg(F.min("v").alias("component"))
     all_nodes = nodes.select(F.col("node").alias("u")).distinct()
     labelled = all_nodes.join(label, "u", "left").select(

@@ -88,7 +88,8 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 def new_version_name(prefix: str = "v") -> str:
     """A sortable, unique version folder name."""
-    return f"{prefix}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    seconds, nanos = divmod(time.time_ns(), 10**9)
+    return f"{prefix}{time.strftime('%Y%m%d%H%M%S', time.gmtime(seconds))}{nanos:09d}-{uuid.uuid4().hex[:8]}"
 
 
 class VersionedTable:

@@ -23,7 +23,6 @@ from shelfmart.sources import store
 from shelfmart.sources.schemas import SHELF_EVENTS
 
 ACCEPT_HOURS = 48
-DEDUP_HORIZON = "30 days"
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -63,32 +62,29 @@ def with_lateness(first: DataFrame) -> DataFrame:
 
 
 def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, seen_dir: str, checkpoint: str,
-                 late_only: bool = False, horizon_days: int = 30, files_per_trigger: int | None = None,
+                 late_only: bool = False, files_per_trigger: int | None = None,
                  available_now: bool = True):
     """Append each event's first delivery once (or, with ``late_only``, only late ones).
 
     Per micro-batch: the earliest delivery of every id in the batch, minus
-    ids already delivered within ``horizon_days`` of arrival time.  Delivered
-    ids are kept in ``seen_dir`` partitioned by micro-batch and arrival month,
-    so the lookup reads only the months the horizon reaches.  Outputs are written to
-    folders named by the micro-batch id: a micro-batch replayed after a
-    failure overwrites its own folders and never emits twice.
+    ids delivered in any earlier one.  All delivered ids are kept in
+    ``seen_dir``, sorted within each micro-batch's folder; only those of the
+    current micro-batch leave the scan.  Outputs are written to folders named
+    by the micro-batch id: a micro-batch replayed after a failure keeps the
+    output that it has committed, so readers of ``out_dir`` see each event once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lo = batch.agg(F.min("received_time")).first()[0]
-        if lo is None:
-            return
         seen = None
         if store.exists(spark, seen_dir):
-            since = F.trunc(F.date_sub(F.lit(lo).cast("date"), horizon_days), "month")
-            seen = spark.read.parquet(seen_dir).where(
-                (F.col("batch") < batch_id) & (F.col("arrival_month") >= since))
+            seen = (spark.read.schema("event_id long, batch long").parquet(seen_dir).where(F.col("batch") < batch_id)
+                    .join(batch.select("event_id").distinct(), "event_id", "left_semi"))
         firsts = first_deliveries_batch(batch, seen)
-        path = f"{seen_dir}/batch={batch_id}"
-        staged = firsts.select("event_id", F.trunc(F.to_date("received_time"), "month").alias("arrival_month"))
         out = with_lateness(firsts) if late_only else firsts
-        out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        staged.repartition("arrival_month").write.mode("overwrite").partitionBy("arrival_month").parquet(path)
+        path = f"{out_dir}/batch={batch_id}"
+        if not store.committed(spark, path):
+            out.write.mode("overwrite").parquet(path)
+        (firsts.select("event_id").sortWithinPartitions("event_id")
+         .write.mode("overwrite").parquet(f"{seen_dir}/batch={batch_id}"))
 
     reader = spark.readStream.schema(SHELF_EVENTS)
     if files_per_trigger:
@@ -102,33 +98,38 @@ def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, seen_dir: s
 
 
 def _accepted(events: DataFrame) -> DataFrame:
-    """Accepted rows, copies removed (copies share content, so any copy may stay)."""
+    """Accepted rows of a stream of first deliveries.
+
+    No row is dropped by its own event time: only a window that has closed
+    turns rows away, and none of those is accepted.
+    """
     ok = events.where(F.col("event_id").isNull() | (F.col("received_time") < acceptance_limit()))
-    return (ok.withWatermark("_et", f"{ACCEPT_HOURS} hours")
-            .dropDuplicatesWithinWatermark(["event_id"]))
+    return ok.withWatermark("_et", f"{ACCEPT_HOURS} hours")
 
 
 def book_day_windows_stream(events: DataFrame) -> DataFrame:
-    """Per (book, event-time day): accepted distinct events and distinct readers.
+    """Per (book, event-time day): accepted events and distinct readers of a stream of first deliveries.
 
     Two chained window aggregations: per (day, book, user) event counts, then
     per (day, book) sums and non-null user counts.  Append mode emits each
     window once, when the watermark has passed its end.
     """
     acc = _accepted(events)
+    # Counting, not filtering, leaves out rows without a book: Spark would move a
+    # filter in front of the watermark, where heartbeats are needed.
     per_user = acc.groupBy(F.window("_et", "1 day").alias("w"), "book_id", "user_id").agg(
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.when(F.col("book_id").isNotNull(), F.col("event_id"))).alias("n")).where(F.col("n") > 0)
     per_book = per_user.groupBy(F.window(F.window_time("w"), "1 day").alias("w"), "book_id").agg(
         F.sum("n").alias("events"), F.count("user_id").alias("readers"))
-    return per_book.where(F.col("book_id").isNotNull()).select(
+    return per_book.select(
         "book_id", F.to_date(F.col("w.start")).alias("window_start"),
         F.col("events").cast("long").alias("events"), F.col("readers").cast("long").alias("readers"))
 
 
 def daily_readers_stream(events: DataFrame) -> DataFrame:
-    """Per event-time day: distinct users with an accepted event."""
+    """Per event-time day: distinct users with an accepted event, from a stream of first deliveries."""
     acc = _accepted(events)
-    per_user = acc.groupBy(F.window("_et", "1 day").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = acc.groupBy(F.window("_et", "1 day").alias("w"), "user_id").agg(F.count("event_id").alias("n"))
     per_day = per_user.groupBy(F.window(F.window_time("w"), "1 day").alias("w")).agg(
         F.count("user_id").alias("active_users"))
     return per_day.where(F.col("active_users") > 0).select(

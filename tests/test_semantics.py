@@ -216,3 +216,39 @@ def test_foreign_key_check_on_composite_keys(spark):
     child = spark.createDataFrame([(1, 1), (1, 1), (1, 3), (2, 1), (None, 9)], "a long, b long")
     got = {(r.a, r.b, r.n_rows) for r in check_foreign_key(child, parent, ["a", "b"]).collect()}
     assert got == {(1, 3, 1), (2, 1, 1)}
+
+
+def test_words_are_cut_before_they_are_lower_cased(spark):
+    from shelfmart.functions import text
+
+    row = spark.createDataFrame([("İstanbul, Kafka",)], "t string").select(text.tokens(F.col("t"))).first()[0]
+    assert row == text.python_tokens("İstanbul, Kafka") == ["i̇stanbul", "kafka"]
+
+
+def test_author_names_lose_any_white_space_around_them(spark):
+    books = spark.createDataFrame([(1, "Ann Lee, Bo Yu ", 3, 4.0), (2, "Bo Yu", 1, 2.0)],
+                                  "book_id long, authors string, ratings_count int, avg_rating double")
+    assert {r["author"]: r["n_books"] for r in catalog.author_book_stats(books).collect()} == {"Ann Lee": 1, "Bo Yu": 2}
+
+
+def test_only_first_deliveries_count_on_a_day(spark):
+    events = spark.createDataFrame(
+        [(1, 5, 9, "rated", "2020-01-01 10:00", "2020-01-01 11:00"), (1, 5, 9, "rated", "2020-01-02 10:00", "2020-01-03 11:00")],
+        "event_id long, user_id long, book_id long, action string, event_time string, received_time string")
+    events = events.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("event_time", "received_time")})
+    assert [(str(r[0]), r[1], r[2]) for r in activity.daily_active_readers(events).collect()] == [("2020-01-01", 1, 1)]
+    assert [(str(r["day"]), r["events"]) for r in activity.book_daily_activity(events).collect()] == [("2020-01-01", 1)]
+
+
+def test_unfinished_iterations_are_errors(spark):
+    path = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    with pytest.raises(RuntimeError, match="still changing"):
+        graph.connected_components(path.select(F.col("src").alias("node")), path, max_rounds=1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        graph.pagerank_bipartite(path, "src", "dst", max_steps=2)
+
+
+def test_pagerank_stops_at_once_on_a_complete_graph(spark):
+    full = spark.createDataFrame([(u, b) for u in range(3) for b in range(3)], "user_id long, book_id long")
+    scores = [r["score"] for r in graph.pagerank_bipartite(full, max_steps=8).collect()]
+    assert all(abs(s - 1 / 6) < 1e-9 for s in scores)
