@@ -53,6 +53,11 @@ def cohort_retention(events: DataFrame, key: str = "user_id", ts: str = "event_t
     with_cohort = months.withColumn("cohort_month", F.min("activity_month").over(w))
     counts = with_cohort.groupBy("cohort_month", "activity_month").agg(
         F.count(F.lit(1)).cast("long").alias("active_users"))
+    return with_cohort_age(counts)
+
+
+def with_cohort_age(counts: DataFrame) -> DataFrame:
+    """Retention counts with the parts of both months and the months between them."""
     cy, cm = F.year("cohort_month"), F.month("cohort_month")
     ay, am = F.year("activity_month"), F.month("activity_month")
     return counts.select(
@@ -153,3 +158,46 @@ def reading_funnel(events: DataFrame) -> DataFrame:
     rate = F.when(F.col("started_users") > 0,
                   F.col("finished_users").cast("double") / F.col("started_users").cast("double"))
     return counts.withColumn("finish_rate", rate)
+
+
+def reading_sessions(page_reads: DataFrame, minutes: int = 30) -> DataFrame:
+    """Sessions of each user and device: reports no more than ``minutes`` apart.
+
+    Reports within one clock slot of ``minutes`` always belong together, so
+    they are summed first, in part before the shuffle; only slots are put in
+    order.  Their number depends on how long a device reports, not on how
+    often.  Reports without a device form one further device of the user.
+    """
+    device = ["user_id", "device_id"]
+    slots = page_reads.where(F.col("user_id").isNotNull()).distinct().groupBy(
+        *device, F.window("read_time", f"{minutes} minutes").alias("_slot")).agg(
+        F.min("read_time").alias("_from"), F.max("read_time").alias("_to"), F.count(F.lit(1)).alias("_n"),
+        F.sum("pages").alias("_pages"), F.collect_set("book_id").alias("_books"))
+    in_order = Window.partitionBy(*device).orderBy("_from")
+    pause = F.col("_from") - F.lag("_to").over(in_order)
+    starts = F.when(pause <= F.expr(f"INTERVAL {minutes} MINUTES"), 0).otherwise(1)
+    numbered = slots.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order))
+    return numbered.groupBy(*device, "_session").agg(
+        F.min("_from").alias("session_start"), F.max("_to").alias("session_end"),
+        F.sum("_n").alias("reports"), F.sum("_pages").alias("pages"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_books")))).cast("long").alias("n_books")).drop("_session")
+
+
+def last_app_ratings(events: DataFrame) -> DataFrame:
+    """The last star rating that each reader gave each book in the app.
+
+    Rating events without a user, a book or one of the texts 1 to 5 are ignored.
+    """
+    stars = events.where((F.col("action") == "rated") & F.col("user_id").isNotNull() & F.col("book_id").isNotNull()
+                         & F.col("detail").isin("1", "2", "3", "4", "5"))
+    last = F.max(F.struct("event_time", "event_id", F.col("detail").cast("int").alias("rating")))
+    return stars.groupBy("user_id", "book_id").agg(last.alias("_last")).select(
+        "user_id", "book_id", F.col("_last.rating").alias("app_rating"), F.col("_last.event_time").alias("rated_at"))
+
+
+def reconcile_app_ratings(events: DataFrame, fact_ratings: DataFrame) -> DataFrame:
+    """Each last app rating beside the stored one, with status same, different or missing."""
+    stored = fact_ratings.select("user_id", "book_id", F.col("rating").alias("stored_rating"))
+    status = (F.when(F.col("stored_rating").isNull(), "missing")
+              .when(F.col("stored_rating") == F.col("app_rating"), "same").otherwise("different"))
+    return last_app_ratings(events).join(stored, ["user_id", "book_id"], "left").withColumn("status", status)

@@ -161,6 +161,60 @@ def co_readership_top_k(fact_ratings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# Readers are compared over this many of the most liked books by which of them
+# they like, not pair by pair: 2^10 combinations stand for any number of readers.
+POPULAR_BOOKS = 10
+
+
+def similar_readers(fact_ratings: DataFrame, k: int = 10, min_rating: int = 4,
+                    popular: int = POPULAR_BOOKS) -> DataFrame:
+    """For every user, the ``k`` users who share most highly rated books, ties by smaller id.
+
+    Readers of a popular book are too many to pair up.  Each user therefore
+    carries a bit mask of the ``popular`` most liked books that they like.
+    Pairs are counted over all other books, and the masks add the rest of
+    their count.  A neighbour who shares popular books only is found by mask:
+    for each mask the best k + 1 users (the user may be among them) over all
+    masks.  The result is the same as that of counting every pair.
+    """
+    liked = fact_ratings.where(F.col("rating") >= min_rating).select("user_id", "book_id")
+    top = [r["book_id"] for r in liked.groupBy("book_id").count()
+           .orderBy(F.col("count").desc(), "book_id").limit(popular).collect()]
+    bit = F.lit(0)
+    for i, book in enumerate(top):
+        bit = F.when(F.col("book_id") == book, F.lit(1 << i)).otherwise(bit)
+    masks = liked.groupBy("user_id").agg(F.bit_or(bit).alias("mask"))
+
+    rest = liked.where(~F.col("book_id").isin(top)).join(masks, "user_id") \
+        .select("book_id", F.struct("user_id", "mask").alias("reader"))
+    pairs = co_pairs(rest, "book_id", "reader", "a", "b")
+    shared = F.col("n") + F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+    both_ways = F.explode(F.array(F.struct(F.col("a.user_id").alias("user_id"), F.col("b.user_id").alias("other_user_id")),
+                                  F.struct(F.col("b.user_id").alias("user_id"), F.col("a.user_id").alias("other_user_id"))))
+    counted = pairs.select(both_ways.alias("p"), shared.alias("shared_books")).select("p.*", "shared_books")
+
+    by_mask = Window.partitionBy("mask").orderBy("user_id")
+    first_users = masks.where(F.col("mask") > 0).withColumn("_rn", F.row_number().over(by_mask)).where(F.col("_rn") <= k + 1)
+    bits = F.explode(F.filter(F.array(*[F.lit(1 << i) for i in range(popular)]),
+                              lambda b: F.col("mask").bitwiseAND(b) > 0)).alias("_bit")
+    mask_bits = first_users.select("mask").distinct().select("mask", bits)
+    overlaps = mask_bits.join(mask_bits.withColumnRenamed("mask", "_other"), "_bit").groupBy("mask", "_other").agg(
+        F.count(F.lit(1)).alias("shared_books"))
+    best = Window.partitionBy("mask").orderBy(F.col("shared_books").desc(), F.col("other_user_id").asc())
+    by_popular = overlaps.join(first_users.select(F.col("mask").alias("_other"), F.col("user_id").alias("other_user_id")),
+                               "_other").withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= k + 1)
+    # At most 2^popular masks with k + 1 users each.
+    found = masks.join(F.broadcast(by_popular.select("mask", "other_user_id", "shared_books")), "mask") \
+        .where(F.col("user_id") != F.col("other_user_id")).select("user_id", "other_user_id", "shared_books")
+
+    # A neighbour found both ways stands twice, the full count first: 2k rows hold k neighbours.
+    order = Window.partitionBy("user_id").orderBy(F.col("shared_books").desc(), F.col("other_user_id").asc())
+    nearest = counted.unionByName(found).withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= 2 * k)
+    return (nearest.groupBy("user_id", "other_user_id").agg(F.max("shared_books").alias("shared_books"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "other_user_id", F.col("shared_books").cast("long").alias("shared_books")))
+
+
 def tag_cooccurrence(bridge: DataFrame) -> DataFrame:
     """Pairs of tags (tag_a < tag_b) with the number of books carrying both."""
     pairs = co_pairs(bridge.select("book_id", "tag_id"), "book_id", "tag_id", "tag_a", "tag_b")

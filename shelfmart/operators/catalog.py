@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
 from shelfmart.functions.ordering import cumulative_before
-from shelfmart.operators.ingest import meta_long
+from shelfmart.operators.ingest import clean_catalog, meta_long
 
 
 def book_stats(dim_books: DataFrame) -> DataFrame:
@@ -234,3 +234,22 @@ def catalog_rating_drift(dim_books: DataFrame, fact_ratings: DataFrame) -> DataF
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "Window", "F",
                                                                      "DecimalType", "StringType"}]
+
+
+def catalog_history(books_raw: DataFrame, books_delta: DataFrame) -> DataFrame:
+    """Every version of a book's title, average rating and ratings count, with the batches it held between.
+
+    The first export comes before every batch.  If a delivery repeats a book,
+    its line with the most ratings counts, then the higher average, then the
+    last title; nulls are lowest.
+    """
+    values = F.struct("ratings_count", "avg_rating", "title")
+    first = clean_catalog(books_raw).select(F.lit(None).cast("int").alias("batch_no"), "book_id", values.alias("_v"))
+    later = clean_catalog(books_delta, "batch_no").select("batch_no", "book_id", values.alias("_v"))
+    held = first.unionByName(later).where(F.col("book_id").isNotNull()).groupBy("book_id", "batch_no").agg(
+        F.max("_v").alias("_v"))
+    in_order = Window.partitionBy("book_id").orderBy(F.col("batch_no").asc_nulls_first())
+    changed = held.withColumn("_before", F.lag("_v").over(in_order)).where(~F.col("_v").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "book_id", F.row_number().over(in_order).alias("version"), "_v.title", "_v.avg_rating", "_v.ratings_count",
+        F.col("batch_no").alias("valid_from"), F.lead("batch_no").over(in_order).alias("valid_to"))

@@ -31,8 +31,8 @@ def _blank_to_null(c: Column) -> Column:
 
 # --------------------------------------------------------------------- books
 
-def clean_catalog(raw: DataFrame) -> DataFrame:
-    """Typed catalog columns.
+def clean_catalog(raw: DataFrame, *extra: str) -> DataFrame:
+    """Typed catalog columns, after the columns named in ``extra``.
 
     Empty strings become null; a year survives only as a non-negative whole
     number; the average rating is rounded half away from zero to two places.
@@ -40,6 +40,7 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     y = F.col("original_publication_year")
     whole_year = y.isNotNull() & (y >= 0) & (y == F.floor(y)) & (y <= F.lit(2147483647))
     return raw.select(
+        *extra,
         F.col("book_id"),
         _blank_to_null(F.col("title")).alias("title"),
         _blank_to_null(F.col("authors")).alias("authors"),
@@ -87,6 +88,20 @@ def load_books(books_raw: DataFrame) -> DataFrame:
     return clean_catalog(first_per_key(raw, ["book_id"], order))
 
 
+def delivered_books(books_delta: DataFrame) -> DataFrame:
+    """One cleaned row per catalog batch and non-null book_id, with its ``batch_no``."""
+    raw = books_delta.where(F.col("book_id").isNotNull())
+    keys = ["batch_no", "book_id"]
+    order = [F.col(c).asc_nulls_last() for c in raw.columns if c not in keys]
+    return clean_catalog(first_per_key(raw, keys, order), "batch_no")
+
+
+def add_books(dim_books: DataFrame, delivered: DataFrame) -> DataFrame:
+    """dim_books plus the first delivered row of every new book; stored rows stay as they are."""
+    new = delivered.join(dim_books.select("book_id"), "book_id", "left_anti")
+    return dim_books.unionByName(first_per_key(new, ["book_id"], [F.col("batch_no")]).select(dim_books.columns))
+
+
 def books_rules(dim_books: DataFrame) -> list[Rule]:
     return [
         Rule("dim_books.book_id unique", check_unique(dim_books, ["book_id"])),

@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators import activity, affinity, catalog, graph, ingest, models, ranking, reports, search
 from shelfmart.operators.checks import enforce
+from shelfmart.plans.sql_names import publish_sql_names
+from shelfmart.plans.updates import add_seed_load, refresh_warehouse
 from shelfmart.plans.warehouse import (
+    BUILD_INPUTS,
     RatingsMerge,
     TagsMerge,
     Warehouse,
     build_warehouse,
     clustered_copies,
+    code_key,
     refresh_quality_snapshot,
 )
 from shelfmart.sources import store
-from shelfmart.sources.raw import read_raw
+from shelfmart.sources.raw import read_raw, stage_exports
 
 RAW_TABLES = ("books_raw", "tag_names", "book_tags_raw", "ratings_raw", "to_read_raw",
               "ratings_delta", "book_tags_delta", "shelf_events")
@@ -66,6 +70,24 @@ def build_warehouse_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build_warehouse(warehouse(spark, raw_dir))
 
 
+def load_csv_exports_job(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The initial load from a folder of CSV exports, one ``<name>.csv`` per raw table."""
+    return build_warehouse_job(spark, stage_exports(spark, csv_dir, BUILD_INPUTS))
+
+
+def add_seed_load_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return add_seed_load(warehouse(spark, raw_dir)).select("table_name", "rows_before", "rows_after")
+
+
+def refresh_warehouse_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    added = (F.col("rows_after") - F.col("rows_before")).alias("added")
+    return refresh_warehouse(warehouse(spark, raw_dir)).select("table_name", "rows_before", added, "changed")
+
+
+def publish_sql_tables_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return publish_sql_names(warehouse(spark, raw_dir))
+
+
 def load_books_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse(spark, raw_dir).table("dim_books")
 
@@ -168,6 +190,13 @@ def author_book_stats_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return catalog.author_book_stats(warehouse(spark, raw_dir).table("dim_books"))
 
 
+def catalog_history_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    key = store.input_key_of(code_key(), wh._raw_print("books_raw"), wh._raw_print("books_delta"))
+    history = catalog.catalog_history(wh.raw("books_raw"), wh.raw("books_delta"))
+    return _publish_once(wh, "catalog_history", key, history, cluster=["book_id", "version"])
+
+
 def editions_by_work_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return catalog.editions_by_work(warehouse(spark, raw_dir).table("dim_books"))
 
@@ -231,6 +260,10 @@ def also_read_multi_hop_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return affinity.also_read_multi_hop(warehouse(spark, raw_dir).table("fact_ratings"), 1, 3)
 
 
+def reader_similarity_topk_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return affinity.similar_readers(warehouse(spark, raw_dir).table("fact_ratings"))
+
+
 def co_readership_top10_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return affinity.co_readership_top_k(warehouse(spark, raw_dir).table("fact_ratings"), 10)
 
@@ -288,6 +321,15 @@ def user_cohorts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return activity.user_cohorts(_events(spark, raw_dir))
 
 
+def reading_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return activity.reading_sessions(read_raw(spark, raw_dir, "page_reads"))
+
+
+def reconcile_app_ratings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return activity.reconcile_app_ratings(_events(spark, raw_dir), _final_ratings(warehouse(spark, raw_dir))).select(
+        "user_id", "book_id", "app_rating", "rated_at", "stored_rating", "status")
+
+
 def cohort_retention_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return activity.cohort_retention(_events(spark, raw_dir))
 
@@ -336,6 +378,15 @@ def token_postings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _publish_once(wh, "token_postings", wh.table_key("dim_books"), post, ["token", "book_id"])
 
 
+def tag_search_lookup_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    searches = read_raw(spark, raw_dir, "search_queries")
+    return search.search_matches(searches, warehouse(spark, raw_dir).table("dim_books"), "search_id", "query_text")
+
+
+def unmet_searches_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return search.unmet_searches(read_raw(spark, raw_dir, "search_queries"), warehouse(spark, raw_dir).table("dim_books"))
+
+
 def tag_title_matches_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     return search.tag_title_matches(wh.table("dim_tags"), wh.table("dim_books"))

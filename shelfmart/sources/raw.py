@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfmart.session import input_key, shared_dir
+from shelfmart.sources import store
 from shelfmart.sources.schemas import RAW_SCHEMAS
 
+# Exports whose texts may hold line breaks.
+MULTILINE_EXPORTS = ("books_raw", "tag_names")
+
 # Sentinel for CSV null values.  Spark would otherwise read an empty quoted
 # field as null, and an empty tag name is a legal value.
 CSV_NULL_SENTINEL = "\u0000<null>\u0000"
@@ -42,3 +47,19 @@ def stage_csv(spark: SparkSession, path: str, schema: StructType, multiline: boo
         .option("enforceSchema", True)
         .csv(path)
     )
+
+
+def stage_exports(spark: SparkSession, csv_dir: str, names: tuple[str, ...]) -> str:
+    """Copy the exports ``<csv_dir>/<name>.csv`` to typed raw tables; return their folder.
+
+    Writing every column parses every value, so a value or line that does not
+    fit fails here, before any table is built.  Unchanged exports are staged once.
+    """
+    prints = store.fingerprint(spark, [f"{csv_dir.rstrip('/')}/{name}.csv" for name in names])
+    out = f"{shared_dir(spark)}/shelfmart/exports-{input_key(csv_dir)}/{store.input_key_of(prints)}"
+    for name in names:
+        path = raw_path(out, name)
+        if not store.committed(spark, path):
+            rows = stage_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], name in MULTILINE_EXPORTS)
+            rows.write.mode("overwrite").parquet(path)
+    return out

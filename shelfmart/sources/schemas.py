@@ -41,6 +41,13 @@ RATINGS_RAW = _schema(("user_id", L), ("book_id", L), ("rating", I))
 TO_READ_RAW = _schema(("user_id", L), ("book_id", L))
 RATINGS_DELTA = _schema(("batch_no", I), ("user_id", L), ("book_id", L), ("rating", I))
 BOOK_TAGS_DELTA = _schema(("batch_no", I), ("goodreads_book_id", L), ("tag_id", L), ("tag_count", I))
+BOOKS_DELTA = StructType([StructField("batch_no", I), *BOOKS_RAW.fields])
+SEARCH_QUERIES = _schema(
+    ("search_id", L), ("user_id", L), ("search_time", TimestampNTZType()), ("query_text", S),
+)
+PAGE_READS = _schema(
+    ("user_id", L), ("device_id", L), ("book_id", L), ("read_time", TimestampNTZType()), ("pages", I),
+)
 SHELF_EVENTS = _schema(
     ("event_id", L), ("user_id", L), ("book_id", L), ("action", S),
     ("event_time", TimestampNTZType()), ("received_time", TimestampNTZType()),
@@ -55,6 +62,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "to_read_raw": TO_READ_RAW,
     "ratings_delta": RATINGS_DELTA,
     "book_tags_delta": BOOK_TAGS_DELTA,
+    "books_delta": BOOKS_DELTA,
+    "search_queries": SEARCH_QUERIES,
+    "page_reads": PAGE_READS,
     "shelf_events": SHELF_EVENTS,
 }
 

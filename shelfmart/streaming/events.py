@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.operators.activity import first_deliveries
+from shelfmart.operators.activity import cohort_retention, first_deliveries, with_cohort_age
 from shelfmart.sources import store
 from shelfmart.sources.schemas import SHELF_EVENTS
 
@@ -97,6 +97,49 @@ def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, seen_dir: s
     return spark.read.parquet(out_dir).select(*cols)
 
 
+def retention_stream(spark: SparkSession, source_dir: str, months_dir: str, changes_dir: str, checkpoint: str,
+                     files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """Keep monthly retention by cohort of first activity current; no event is too late.
+
+    ``months_dir`` holds the months in which each user was active.  A
+    micro-batch adds its new months and, for the users it touches, writes how
+    their cohorts' counts change to ``changes_dir``: an event before a user's
+    first known month moves all their months to the earlier cohort.  Both
+    are folders named by micro-batch, rewritten alike when one is replayed.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        months = batch.where(F.col("event_id").isNotNull() & F.col("user_id").isNotNull()).select(
+            "user_id", F.trunc(F.to_date("event_time"), "month").alias("month")).distinct()
+        known = spark.createDataFrame([], "user_id long, month date")
+        if store.exists(spark, months_dir):
+            earlier = spark.read.schema("user_id long, month date, batch long").parquet(months_dir)
+            known = earlier.where(F.col("batch") < batch_id).select("user_id", "month")
+        path = f"{months_dir}/batch={batch_id}"
+        months.join(known, ["user_id", "month"], "left_anti").write.mode("overwrite").parquet(path)
+        new = spark.read.schema("user_id long, month date").parquet(path)
+        before = known.join(new, "user_id", "left_semi")
+        keys = ["cohort_month", "activity_month"]
+        change = (cohort_retention(before.unionByName(new), ts="month").select(*keys, F.col("active_users").alias("change"))
+                  .unionByName(cohort_retention(before, ts="month").select(*keys, (-F.col("active_users")).alias("change"))))
+        (change.groupBy(*keys).agg(F.sum("change").alias("change")).where(F.col("change") != 0).coalesce(1)
+         .write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}"))
+
+    reader = spark.readStream.schema(SHELF_EVENTS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer.start().awaitTermination()
+    return current_retention(spark, changes_dir)
+
+
+def current_retention(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The retention table after all micro-batches so far, with the columns of the batch job."""
+    changes = spark.read.schema("cohort_month date, activity_month date, change long").parquet(changes_dir)
+    counts = changes.groupBy("cohort_month", "activity_month").agg(F.sum("change").alias("active_users"))
+    return with_cohort_age(counts.where(F.col("active_users") > 0))
+
+
 def _accepted(events: DataFrame) -> DataFrame:
     """Accepted rows of a stream of first deliveries.
 
