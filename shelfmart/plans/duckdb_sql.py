@@ -579,6 +579,116 @@ UNION ALL SELECT 'ratings_count', count(*), count(*) - count(ratings_count), cou
 """)
 
 
+CATALOG_HISTORY_SQL = _q("""
+, deliveries AS (
+  SELECT NULL::INTEGER AS batch_no, book_id, title, average_rating, ratings_count FROM books_raw
+  UNION ALL SELECT batch_no, book_id, title, average_rating, ratings_count FROM books_delta),
+held AS (
+  SELECT * FROM (
+    SELECT batch_no, book_id, nullif(title, '') AS title, CAST(round(average_rating, 2) AS DECIMAL(3,2)) AS avg_rating,
+      ratings_count, row_number() OVER (PARTITION BY book_id, batch_no ORDER BY ratings_count DESC NULLS LAST,
+        round(average_rating, 2) DESC NULLS LAST, nullif(title, '') DESC NULLS LAST) AS rn
+    FROM deliveries WHERE book_id IS NOT NULL) WHERE rn = 1),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w
+    OR avg_rating IS DISTINCT FROM lag(avg_rating) OVER w
+    OR ratings_count IS DISTINCT FROM lag(ratings_count) OVER w AS starts
+  FROM held WINDOW w AS (PARTITION BY book_id ORDER BY batch_no NULLS FIRST))
+SELECT book_id, CAST(row_number() OVER w AS INTEGER) AS version, title, avg_rating, ratings_count,
+  batch_no AS valid_from, lead(batch_no) OVER w AS valid_to
+FROM compared WHERE starts WINDOW w AS (PARTITION BY book_id ORDER BY batch_no NULLS FIRST)
+""")
+
+RECONCILE_APP_RATINGS_SQL = _q("""
+, app AS (
+  SELECT * FROM (
+    SELECT user_id, book_id, CAST(detail AS INTEGER) AS app_rating, event_time AS rated_at,
+      row_number() OVER (PARTITION BY user_id, book_id ORDER BY event_time DESC, event_id DESC, detail DESC) AS rn
+    FROM shelf_events WHERE action = 'rated' AND detail IN ('1', '2', '3', '4', '5')
+      AND user_id IS NOT NULL AND book_id IS NOT NULL) WHERE rn = 1)
+SELECT user_id, book_id, app_rating, rated_at, f.rating AS stored_rating,
+  CASE WHEN f.rating IS NULL THEN 'missing' WHEN f.rating = app_rating THEN 'same' ELSE 'different' END AS status
+FROM app LEFT JOIN final_ratings f USING (user_id, book_id)
+""")
+
+READING_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(read_time - lag(read_time) OVER w > INTERVAL 30 MINUTES, true) AS starts
+  FROM (SELECT DISTINCT * FROM page_reads WHERE user_id IS NOT NULL)
+  WINDOW w AS (PARTITION BY user_id, device_id ORDER BY read_time)),
+numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY user_id, device_id ORDER BY read_time, starts DESC
+    ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT user_id, device_id, min(read_time) AS session_start, max(read_time) AS session_end,
+  count(*) AS reports, sum(pages) AS pages, count(DISTINCT book_id) AS n_books
+FROM numbered GROUP BY user_id, device_id, session
+"""
+
+SEARCH_CTES = """
+, search_words AS (
+  SELECT *, list_sort(list_distinct(regexp_extract_all(lower(query_text), '[\\p{L}\\p{Nd}]+'))) AS words
+  FROM search_queries)
+"""
+
+TAG_SEARCH_LOOKUP_SQL = _q(SEARCH_CTES + """
+SELECT s.search_id, b.book_id FROM search_words s JOIN book_words b ON len(s.words) > 0
+WHERE list_has_all(b.words, s.words)
+""")
+
+UNMET_SEARCHES_SQL = _q(SEARCH_CTES + """
+SELECT array_to_string(words, ' ') AS query_words, count(*) AS searches, count(DISTINCT user_id) AS readers,
+  max(search_time) AS last_search
+FROM search_words s
+WHERE len(words) > 0 AND NOT EXISTS (SELECT 1 FROM book_words b WHERE list_has_all(b.words, s.words))
+GROUP BY words
+""")
+
+READER_SIMILARITY_TOPK_SQL = _q("""
+, liked AS (SELECT user_id, book_id FROM fact_ratings WHERE rating >= 4),
+shared AS (
+  SELECT a.user_id, b.user_id AS other_user_id, count(*) AS shared_books
+  FROM liked a JOIN liked b ON a.book_id = b.book_id AND a.user_id <> b.user_id GROUP BY ALL)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, other_user_id, shared_books FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY shared_books DESC, other_user_id) AS rk FROM shared)
+WHERE rk <= 10
+""")
+
+REFRESH_WAREHOUSE_SQL = _q("""
+, new_books AS (
+  SELECT book_id, arg_min(goodreads_book_id, batch_no) AS ext_id FROM books_delta
+  WHERE book_id IS NOT NULL AND book_id NOT IN (SELECT book_id FROM dim_books) GROUP BY book_id),
+all_books AS (
+  SELECT book_id, CAST(m_goodreads_book_id AS BIGINT) AS ext_id FROM dim_books UNION ALL SELECT * FROM new_books),
+seeded AS (
+  SELECT b.book_id, t.tag_id, sum(t.tag_count) AS tag_count FROM book_tags_raw t
+  JOIN all_books b ON b.ext_id = t.goodreads_book_id WHERE t.tag_id IS NOT NULL GROUP BY ALL),
+tag_changes AS (
+  SELECT b.book_id, d.tag_id, max(d.batch_no) AS batch_no FROM book_tags_delta d
+  JOIN all_books b ON b.ext_id = d.goodreads_book_id GROUP BY ALL),
+tag_values AS (
+  SELECT c.book_id, c.tag_id, d.tag_count FROM tag_changes c JOIN all_books b USING (book_id)
+  JOIN book_tags_delta d ON d.batch_no = c.batch_no AND d.tag_id = c.tag_id AND d.goodreads_book_id = b.ext_id),
+tags_end AS (
+  SELECT * FROM tag_values UNION ALL
+  SELECT * FROM seeded s WHERE NOT EXISTS (SELECT 1 FROM tag_values v WHERE v.book_id = s.book_id AND v.tag_id = s.tag_id)),
+rating_values AS (
+  SELECT user_id, book_id, arg_max(rating, batch_no) AS rating FROM ratings_delta
+  WHERE rating BETWEEN 1 AND 5 AND book_id IN (SELECT book_id FROM all_books) GROUP BY user_id, book_id)
+SELECT 'dim_books' AS table_name, (SELECT count(*) FROM dim_books) AS rows_before,
+  (SELECT count(*) FROM new_books) AS added, 0 AS changed
+UNION ALL SELECT 'dim_tags', (SELECT count(*) FROM dim_tags), 0, 0
+UNION ALL SELECT 'dim_users', (SELECT count(*) FROM dim_users), (SELECT count(DISTINCT user_id) FROM ratings_delta
+  WHERE user_id NOT IN (SELECT user_id FROM dim_users)), 0
+UNION ALL SELECT 'bridge_book_tags', (SELECT count(*) FROM bridge), count(*) FILTER (b.book_id IS NULL),
+  count(*) FILTER (b.book_id IS NOT NULL AND b.tag_count IS DISTINCT FROM e.tag_count)
+  FROM tags_end e LEFT JOIN bridge b ON b.book_id = e.book_id AND b.tag_id = e.tag_id
+UNION ALL SELECT 'fact_ratings', (SELECT count(*) FROM fact_ratings), count(*) FILTER (f.book_id IS NULL),
+  count(*) FILTER (f.rating <> r.rating)
+  FROM rating_values r LEFT JOIN fact_ratings f ON f.book_id = r.book_id AND f.user_id = r.user_id
+UNION ALL SELECT 'fact_to_read', (SELECT count(*) FROM fact_to_read), 0, 0
+""")
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> SQL, for every job that has a DuckDB statement of its result."""
     out = {}

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from shelfmart.plans import duckdb_sql, jobs
-from shelfmart.plans.jobs import RAW_TABLES
+from shelfmart.sources.schemas import RAW_SCHEMAS
 from tests.compare import assert_same_rows
 
 NAMES = sorted(duckdb_sql.all_sql())
@@ -13,7 +13,7 @@ NAMES = sorted(duckdb_sql.all_sql())
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
     return con
 
