@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shelfmart.session import Scratch
 #: Words that count (1) and are ignored (0) in a seed.  Their gaps differ, so that
 #: one or two substituted words nearby never spoil every mask at every place.
 MASKS = ("11111111", "1101100110111", "1110010111011", "10110111001111")
-#: Bits of the table of seed hashes that keeps other words of the corpus from being shuffled: 4 MB.
+#: Bits of the tables that keep other words and other texts of the corpus from being shuffled: 4 MB each.
 FILTER_BITS = 25
 #: Letters, digits and bytes beyond ASCII, lower-cased; all else separates words.
 _NORMAL = np.where((np.arange(256) >= 128) | np.isin(np.arange(256), [ord(c) for c in "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]), codes.LOWER, 32).astype(np.uint8)
@@ -27,6 +28,33 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code, first
 
 
+def _bit_table(rows: DataFrame, key: str):
+    """Broadcast table with a bit set for the leading bits of every hash in ``key``.
+
+    Its size is fixed; at most as many rows as it has words reach the driver.
+    """
+    slot = F.shiftrightunsigned(key, 64 - FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({key}, {64 - FILTER_BITS}) & 63 as int))")
+    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    for part in rows.groupBy(F.shiftright(slot, 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
+        table[part["part"]] = part["bits"] % 2**64
+    return rows.sparkSession.sparkContext.broadcast(table)
+
+
+def _is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes >> np.uint64(64 - FILTER_BITS)
+    return (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _maybe_listed(listed):
+    """Column function: false only for hashes that are not in the broadcast table."""
+    @F.pandas_udf("boolean")
+    def check(hashes: pd.Series) -> pd.Series:
+        return pd.Series(_is_set(listed.value, hashes.to_numpy(np.int64).view(np.uint64)))
+
+    return check
+
+
 def _seeds(wanted=None):
     """Seeds of every text, or only those whose slot is set in ``wanted``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,9 +70,7 @@ def _seeds(wanted=None):
                 seed = codes.mix(seed)
                 keep = row[:n] == row[len(mask) - 1:]
                 if wanted is not None:
-                    slot = seed >> np.uint64(64 - FILTER_BITS)
-                    bits = wanted.value[(slot >> np.uint64(6)).astype(np.int64)]
-                    keep &= (bits >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    keep &= _is_set(wanted.value, seed)
                 at = np.flatnonzero(keep)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(seed[at].view(np.int64)), batch.column("_id").take(pa.array(row[at])), pa.array(at - first[row[at]])],
@@ -111,15 +137,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
 
     schema = "seed long, _id long, at long"
     asked = scratch.save(items.mapInArrow(_seeds(), schema).withColumnsRenamed({"_id": "item", "at": "item_at"}), "seeds")
-    slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for part in (asked.groupBy(F.shiftright(slot, 6).alias("part"))  # at most as many rows as the table has words
-                 .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toLocalIterator()):
-        table[part["part"]] = part["bits"] % 2**64
-    hits = (source.mapInArrow(_seeds(spark.sparkContext.broadcast(table)), schema).join(asked, "seed")
+    hits = (source.mapInArrow(_seeds(_bit_table(asked, "seed")), schema).join(asked, "seed")
             .select("_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     words = items.mapInArrow(_codes_of, "item long, words array<long>").distinct()
     hits = scratch.save(hits.join(words, "item").groupBy("_id").agg(F.collect_list(F.struct("item", "shift", "words")).alias("hits")), "hits")
-    return (source.join(hits, "_id")
+    # Only texts that may have a hit are shuffled to meet their hits.
+    maybe_hit = _maybe_listed(_bit_table(hits.select(F.xxhash64("_id").alias("key")), "key"))
+    return (source.filter(maybe_hit(F.xxhash64("_id"))).join(hits, "_id")
             .mapInArrow(_verify(least, share), "_id long, item long, start long, end long, matched long, share double").distinct()
             .withColumnsRenamed({"_id": id, "item": item}))
