@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.session import shared_dir
+from shelfmart.session import Scratch, shared_dir
 
 
 def item_audience(fact_ratings: DataFrame, seed: int = 1) -> DataFrame:
@@ -93,10 +93,6 @@ def also_read_multi_hop(fact_ratings: DataFrame, seed: int = 1, max_hops: int =
 # join key, so no task sees more than about PAIR_BLOCK_ITEMS^2 pairs.
 PAIR_BLOCK_ITEMS = 2048
 
-# Hot groups number at most rows / PAIR_BLOCK_ITEMS; below this many they are
-# sent to every task (two ints a row), above it they are joined by shuffle.
-HOT_GROUPS_BROADCAST_MAX = 4_000_000
-
 
 def co_pairs(pairs_of: DataFrame, group: str, item: str, a: str, b: str,
              block_items: int = PAIR_BLOCK_ITEMS) -> DataFrame:
@@ -108,7 +104,8 @@ def co_pairs(pairs_of: DataFrame, group: str, item: str, a: str, b: str,
     ``block_items`` items are split: their items are hashed into
     ceil(degree / block_items) blocks, an item of block i is sent to the keys
     (i, j) for every j >= i and to (h, i) for every h <= i, and each pair of
-    items meets at exactly one key (lower block, higher block).
+    items meets at exactly one key (lower block, higher block).  The table of
+    split groups is written first, so Spark sees its size when it picks a join.
     """
     # Rows with a null group or item never form a pair.
     rows = pairs_of.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull())
@@ -117,30 +114,23 @@ def co_pairs(pairs_of: DataFrame, group: str, item: str, a: str, b: str,
         .where(F.col("_d") > block_items)
         .select(group, F.ceil(F.col("_d") / block_items).cast("int").alias("_k"))
     )
-    n_hot = hot.count()
-    if n_hot == 0:
-        left = rows.select(F.col(group), F.col(item).alias(a))
-        right = rows.select(F.col(group), F.col(item).alias(b))
-        joined = left.join(right, group).where(F.col(a) < F.col(b))
-    else:
-        if n_hot <= HOT_GROUPS_BROADCAST_MAX:
-            hot = F.broadcast(hot)
-        tagged = (
-            rows.join(hot, group, "left")
-            .select(group, item, F.coalesce(F.col("_k"), F.lit(1)).alias("_k"))
-            .withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_k")).cast("int"))
-        )
-        lower = tagged.select(group, F.col(item).alias("_x"), F.col("_blk").alias("_i"),
-                              F.explode(F.sequence(F.col("_blk"), F.col("_k") - 1)).alias("_j"))
-        upper = tagged.select(group, F.col(item).alias("_y"), F.col("_blk").alias("_j"),
-                              F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i"))
-        # Within one block each unordered pair appears twice; keep x < y there.
-        # Across blocks an item sits in one block only, so x != y.
-        joined = (
-            lower.join(upper, [group, "_i", "_j"])
-            .where((F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y")))
-            .select(F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b))
-        )
+    hot = Scratch(rows.sparkSession, "pairs").save(hot, "split-groups")
+    tagged = (
+        rows.join(hot, group, "left")
+        .select(group, item, F.coalesce(F.col("_k"), F.lit(1)).alias("_k"))
+        .withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_k")).cast("int"))
+    )
+    lower = tagged.select(group, F.col(item).alias("_x"), F.col("_blk").alias("_i"),
+                          F.explode(F.sequence(F.col("_blk"), F.col("_k") - 1)).alias("_j"))
+    upper = tagged.select(group, F.col(item).alias("_y"), F.col("_blk").alias("_j"),
+                          F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i"))
+    # Within one block each unordered pair appears twice; keep x < y there.
+    # Across blocks an item sits in one block only, so x != y.
+    joined = (
+        lower.join(upper, [group, "_i", "_j"])
+        .where((F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y")))
+        .select(F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b))
+    )
     return joined.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -14,16 +14,6 @@ from shelfmart.operators.affinity import co_pairs
 from shelfmart.session import Scratch, shared_dir
 
 
-# Largest score table (rows) sent to every task instead of shuffling the edges:
-# two columns, about 16 bytes a row, so 4 million rows stay near 64 MB.
-BROADCAST_MAX_ROWS = 4_000_000
-
-
-def _bounded(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a table whose row count is known to be under the bound."""
-    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
-
-
 def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "book_id",
                        damping: float = 0.85, tol: float = 1e-8, max_steps: int = 400,
                        check_every: int = 2) -> DataFrame:
@@ -62,13 +52,14 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
     e = scratch.save(e.join(deg_l, "l").join(deg_r, "r").select(
         "l", "r", (F.lit(1.0) / F.col("dl")).alias("wl"), (F.lit(1.0) / F.col("dr")).alias("wr")), "edges", rotate=False)
 
-    left_scores = deg_l.select("l", F.lit(1.0 / n).alias("s"))
+    # Scores are read back from files of known size, so Spark broadcasts them only while they are small.
+    left_scores = scratch.save(deg_l.select("l", F.lit(1.0 / n).alias("s")), "left")
     prev_right = None
     prev_est = None
     est = None
     prev_change = None
     for step in range(1, max_steps + 1):
-        right_scores = (e.join(_bounded(left_scores, n_l), "l").groupBy("r")
+        right_scores = (e.join(left_scores, "l").groupBy("r")
                         .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("wl"))).alias("s")))
         right_scores = scratch.save(right_scores, "right")
         if prev_right is not None and step % check_every == 0:
@@ -88,7 +79,7 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
             prev_est = est
         prev_right = right_scores
         left_scores = scratch.save(
-            e.join(_bounded(right_scores, n_r), "r").groupBy("l")
+            e.join(right_scores, "r").groupBy("l")
             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("wr"))).alias("s")), "left")
         scratch.drop_older(keep=6)
     else:
@@ -137,9 +128,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def reader_communities(fact_ratings: DataFrame, min_rating: int = 4, min_shared: int = 3) -> DataFrame:
-    """Books grouped into components linked by >= ``min_shared`` users rating both highly."""
+    """Books grouped into components linked by >= ``min_shared`` users rating both highly.
+
+    A book that fewer users like has no link, so it is left out of the pairs.
+    """
     liked = fact_ratings.where(F.col("rating") >= min_rating).select("user_id", "book_id")
-    links = co_pairs(liked, "user_id", "book_id", "src", "dst").where(F.col("n") >= min_shared)
+    often = liked.groupBy("book_id").count().where(F.col("count") >= min_shared).select("book_id")
+    links = co_pairs(liked.join(often, "book_id", "left_semi"), "user_id", "book_id", "src", "dst").where(F.col("n") >= min_shared)
     nodes = liked.select(F.col("book_id").alias("node")).distinct()
     comps = connected_components(nodes, links.select("src", "dst"))
     return comps.select(F.col("node").alias("book_id"), F.col("component").alias("community"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfmart.operators import ingest
 from shelfmart.operators.checks import IntegrityError, Rule, check_unique, enforce
 from shelfmart.operators.ranking import quality_score
-from shelfmart.session import input_key, shared_dir
+from shelfmart.session import Scratch, input_key, shared_dir
 from shelfmart.sources import store
 from shelfmart.sources.raw import raw_path, read_raw
 
@@ -282,7 +282,7 @@ def _committed_batches(spark: SparkSession, base: str, marker: str = "_done") ->
     """
     done = []
     for name in store.list_children(spark, base):
-        if name.startswith("b") and store.committed(spark, f"{base}/{name}/{marker}"):
+        if name.startswith("b") and store.exists(spark, f"{base}/{name}/{marker}"):
             done.append((int(name[1:].split("-")[0]), f"{base}/{name}"))
     return sorted(done)
 
@@ -298,9 +298,10 @@ class _OrderedMerge:
     upserts) in a batch folder committed by a marker; that folder is the
     progress record.  After a stop the merge resumes after the last committed
     batch, and a batch at or below it is skipped, so re-applying changes
-    nothing.  The current table is the last compacted version with the later
-    change sets applied (latest batch wins per key), so a batch writes only
-    its own rows; ``run`` publishes one compacted full version at the end.
+    nothing.  The marker also publishes the batch: a table version is the last
+    compacted one before it with the later change sets applied (latest batch
+    wins per key).  So a batch writes only its own rows, and every earlier
+    version stays readable.  ``run`` compacts at its end.
     """
 
     keys: list[str]
@@ -333,15 +334,20 @@ class _OrderedMerge:
         done = self._done()
         return done[-1][0] if done else None
 
-    def _base_table(self, name: str) -> tuple[DataFrame, int]:
-        comp = self._compactions()
+    def _base_table(self, name: str, batch_no: int | None = None) -> tuple[DataFrame, int]:
+        comp = [c for c in self._compactions() if batch_no is None or c[0] <= batch_no]
         if comp:
             return self.spark.read.parquet(f"{comp[-1][1]}/{name}"), comp[-1][0]
         return self.wh.table(name), -1
 
-    def current(self) -> DataFrame:
-        table, upto = self._base_table(self.table_name)
-        pending = [path for b, path in self._done() if b > upto]
+    def changes(self, batch_no: int) -> DataFrame:
+        """The rows that an applied batch sets."""
+        return self._changes(self.spark.read.parquet(f"{dict(self._done())[batch_no]}/rows"))
+
+    def current(self, batch_no: int | None = None) -> DataFrame:
+        """The table as published after ``batch_no`` (default: after the last applied batch)."""
+        table, upto = self._base_table(self.table_name, batch_no)
+        pending = [path for b, path in self._done() if b > upto and (batch_no is None or b <= batch_no)]
         if not pending:
             return table
         changes = self._changes(self.spark.read.parquet(*[f"{p}/rows" for p in pending]))
@@ -362,24 +368,29 @@ class _OrderedMerge:
         except Exception:
             store.remove_own(self.spark, path)
             raise
-        self.spark.createDataFrame([(batch_no,)], "batch_no int").coalesce(1).write.parquet(f"{path}/_done")
+        store.write_text(self.spark, f"{path}/_done", str(batch_no))
         return True
 
-    def compact(self) -> None:
-        """Publish the current table as a new full version (readers switch once it is committed)."""
-        last = self.last_applied()
+    def compact(self, pending: int = 1) -> None:
+        """Write the current table in full once at least ``pending`` batches came after the last full one."""
         comp = self._compactions()
-        if last is None or (comp and comp[-1][0] >= last):
+        later = [b for b, _ in self._done() if not comp or b > comp[-1][0]]
+        if len(later) < max(1, pending):
             return
+        last = later[-1]
         path = _attempt_path(f"{self.base}/versions", last)
         for name, df in self._current_tables().items():
             df.write.parquet(f"{path}/{name}")
-        self.spark.createDataFrame([(last,)], "batch_no int").coalesce(1).write.parquet(f"{path}/_done")
+        store.write_text(self.spark, f"{path}/_done", str(last))
 
     def _current_tables(self) -> dict[str, DataFrame]:
         return {self.table_name: self.current()}
 
     def run(self, delta: DataFrame) -> DataFrame:
+        """Apply all batches of ``delta`` in order; it is read once and split by batch."""
+        last = self.last_applied()
+        delta = delta if last is None else delta.where(F.col("batch_no") > last)
+        delta = Scratch(self.spark, "delta").save(delta, "batches", by=("batch_no",))
         for b in _batches(delta):
             self.apply_batch(b, delta.where(F.col("batch_no") == b))
         self.compact()

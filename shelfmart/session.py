@@ -72,14 +72,17 @@ class Scratch:
         self._n = 0
         self._written: list[str] = []
 
-    def save(self, df, name: str = "t", rotate: bool = True):
-        """Write ``df`` and return it read back; ``rotate`` lets ``drop_older`` remove it later."""
+    def save(self, df, name: str = "t", rotate: bool = True, by: tuple[str, ...] = ()):
+        """Write ``df``, in a folder for each value of ``by``, and return it read back.
+
+        ``rotate`` lets ``drop_older`` remove it later.
+        """
         self._n += 1
         path = f"{self.path}/{self._n:05d}-{name}"
-        df.write.parquet(path)
+        df.write.partitionBy(*by).parquet(path)
         if rotate:
             self._written.append(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop_older(self, keep: int = 4) -> None:
         """Remove all but the ``keep`` most recent tables this object wrote."""

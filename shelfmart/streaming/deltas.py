@@ -3,7 +3,8 @@
 Delta files arrive in a folder, each ``batch_no`` whole and in ascending
 order.  Each micro-batch is handed to ``foreachBatch``, which applies the
 batch numbers it holds in order through the same resumable merge used by the
-batch job and then publishes the updated table as a new version.  A batch
+batch job.  Each batch publishes a new version of the table by writing its own
+rows only; the table is written in full once every ``COMPACT_EVERY`` batches.  A batch
 number is applied at most once: the merge records every applied batch in the
 shared folder, and a replayed micro-batch (after a crash between applying
 and committing the stream checkpoint) is skipped.
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmart.operators import ingest
-from shelfmart.operators.affinity import book_rating_summary
 from shelfmart.plans.warehouse import RatingsMerge, TagsMerge, Warehouse, _attempt_path, _committed_batches
 from shelfmart.sources import store
 
+#: Change sets that a reader applies to the last full table at most.
+COMPACT_EVERY = 24
+
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -42,7 +44,7 @@ def stream_ratings_merge(spark: SparkSession, wh: Warehouse, source_dir: str, sc
     def handle(batch: DataFrame, _batch_id: int) -> None:
         for b in _batch_numbers(batch):
             merge.apply_batch(b, batch.where(F.col("batch_no") == b))
-        merge.compact()
+        merge.compact(COMPACT_EVERY)
 
     _run(spark.readStream.schema(schema).parquet(source_dir), handle, checkpoint, available_now)
     return merge.current()
@@ -56,7 +58,7 @@ def stream_tags_merge(spark: SparkSession, wh: Warehouse, source_dir: str, schem
     def handle(batch: DataFrame, _batch_id: int) -> None:
         for b in _batch_numbers(batch):
             merge.apply_batch(b, batch.where(F.col("batch_no") == b))
-        merge.compact()
+        merge.compact(COMPACT_EVERY)
 
     _run(spark.readStream.schema(schema).parquet(source_dir), handle, checkpoint, available_now)
     return merge.current()
@@ -103,45 +105,42 @@ def stats_view(stats: DataFrame) -> DataFrame:
 
 
 class RatingStats:
-    """Per-book rating statistics kept current batch by batch, with the ratings they describe.
+    """Per-book rating statistics kept current batch by batch.
 
-    Each applied batch writes the new ratings table and the new stats table
-    into one batch folder committed by a marker, so both always describe the
-    same ratings and a batch is applied at most once.
+    The ratings themselves are merged by a ``RatingsMerge`` of its own, which
+    stores only a batch's rows.  The statistics of a batch follow from the
+    table before it and from those rows.  After a stop between the two writes
+    the statistics catch up from the recorded batch.
     """
 
     def __init__(self, wh: Warehouse, name: str = "rating_stats_stream"):
-        self.wh = wh
         self.spark = wh.spark
-        self.base = f"{wh.root}/{name}/{wh.table_key('fact_ratings')}"
+        self.merge = RatingsMerge(wh, name)
+        self.base = f"{self.merge.base}/stats"
 
-    def _state(self) -> tuple[DataFrame, DataFrame]:
+    def _state(self) -> tuple[int, DataFrame]:
+        """The last batch that the stored statistics include (-1: none) and the statistics."""
         done = _committed_batches(self.spark, self.base)
-        if not done:
-            fact = self.wh.table("fact_ratings")
-            summary = book_rating_summary(fact)
-            stats = fact.groupBy("book_id").agg(F.sum("rating").cast("long").alias("sum_ratings")).join(
-                summary.select("book_id", "n_ratings", *STAR_COLS), "book_id")
-            return fact, stats.select("book_id", "n_ratings", "sum_ratings", *STAR_COLS)
-        path = done[-1][1]
-        return self.spark.read.parquet(f"{path}/fact_ratings"), self.spark.read.parquet(f"{path}/stats")
+        if done:
+            return done[-1][0], self.spark.read.parquet(f"{done[-1][1]}/stats")
+        stats = self.merge.current(-1).groupBy("book_id").agg(
+            F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").cast("long").alias("sum_ratings"),
+            *[F.count(F.when(F.col("rating") == s, 1)).alias(f"stars_{s}") for s in range(1, 6)])
+        return -1, stats
 
     def current(self) -> DataFrame:
         return stats_view(self._state()[1])
 
     def apply_batch(self, batch_no: int, batch: DataFrame) -> bool:
-        done = _committed_batches(self.spark, self.base)
-        if done and batch_no <= done[-1][0]:
+        last, stats = self._state()
+        if batch_no <= last:
             return False
-        fact, stats = self._state()
-        books = self.wh.table("dim_books")
-        source = ingest.rating_delta_source(batch, books)
-        ingest.enforce(ingest.rating_delta_rules(source, per_batch=False))
+        self.merge.apply_batch(batch_no, batch)
         path = _attempt_path(self.base, batch_no)
-        apply_stats_change(stats, stats_change(fact, source)).write.parquet(f"{path}/stats")
-        ingest.upsert(fact, source.select("user_id", "book_id", "rating"), ["user_id", "book_id"],
-                      fail_on_repeat=False).write.parquet(f"{path}/fact_ratings")
-        self.spark.createDataFrame([(batch_no,)], "batch_no int").coalesce(1).write.parquet(f"{path}/_done")
+        change = stats_change(self.merge.current(last), self.merge.changes(batch_no))
+        apply_stats_change(stats, change).write.parquet(f"{path}/stats")
+        store.write_text(self.spark, f"{path}/_done", str(batch_no))
+        self.merge.compact(COMPACT_EVERY)
         return True
 
 

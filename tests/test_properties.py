@@ -46,6 +46,8 @@ def test_ordered_merge_equals_one_pass_and_is_idempotent(spark, sf001):
     one_pass = rows(ingest.ratings_after_deltas(wh.table("fact_ratings"), delta, wh.table("dim_books")))
     assert_same_rows(merged, one_pass, "merge")
     assert not merge.apply_batch(3, delta.where("batch_no = 3"))
+    early = ingest.ratings_after_deltas(wh.table("fact_ratings"), delta.where("batch_no <= 3"), wh.table("dim_books"))
+    assert_same_rows(rows(merge.current(3)), rows(early), "version after the third batch")
     assert_same_rows(rows(merge.run(delta)), merged, "rerun")
 
 
@@ -104,7 +106,16 @@ def test_approx_reach_within_bounds(spark, sf001):
     both = exact.join(est, "book_id", "full_outer").collect()
     for r in both:
         assert r.n is not None and r.est_readers is not None
-        assert abs(r.est_readers - r.n) <= max(0.15 * r.n, 10)
+        assert abs(r.est_readers - r.n) <= (max(10, 0.05 * r.n) if r.n < 1000 else 0.15 * r.n)
+    large = [abs(r.est_readers - r.n) <= 0.05 * r.n for r in both if r.n >= 1000]
+    assert sum(large) >= 0.95 * len(large)
+
+
+def test_approx_daily_readers_within_bounds(spark, sf001):
+    exact = {r.day: r.active_users for r in jobs.daily_active_readers_job(spark, sf001).collect()}
+    est = {r.day: r.est_users for r in jobs.approx_daily_active_readers_job(spark, sf001).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[day] - n) <= max(10, 0.05 * n) for day, n in exact.items())
 
 
 def test_approx_percentiles_within_rank_error(spark, sf001):
@@ -142,7 +153,9 @@ def test_minhash_estimates_track_true_jaccard(spark, sf001):
              .join(sizes.withColumnRenamed("book_id", "book_id_a").withColumnRenamed("n", "na"), "book_id_a")
              .join(sizes.withColumnRenamed("book_id", "book_id_b").withColumnRenamed("n", "nb"), "book_id_b")
              .select("est_jaccard", (F.coalesce("i", F.lit(0)) / (F.col("na") + F.col("nb") - F.coalesce("i", F.lit(0)))).alias("j")))
-    for r in exact.collect():
+    found = exact.collect()
+    assert found
+    for r in found:
         assert abs(r.est_jaccard - r.j) < 0.3
 
 
