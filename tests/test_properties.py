@@ -287,6 +287,36 @@ def test_recommendations_with_ids_beyond_32_bits(spark, sf001):
     assert short.isEmpty()
 
 
+def test_recommendations_reach_books_that_few_have_read(spark):
+    from shelfmart.operators.models import recommend_books
+
+    # Made-up ratings: everyone reads some of 30 middling bestsellers; 12 rare books are loved by three readers each.
+    rows = [(u, b, 1 + (u + b) % 3) for u in range(120) for b in range(30) if (u * 7 + b * 11) % 3]
+    rows += [(3 * (b - 100) + j, b, 5) for b in range(100, 112) for j in range(3)]
+    recs = recommend_books(spark.createDataFrame(rows, "user_id long, book_id long, rating int"), 5, rank=1).collect()
+    assert len(recs) == 120 * 5 and all(r.book_id >= 100 for r in recs)
+
+
+def test_best_unrated_equals_scoring_every_pair(spark, monkeypatch):
+    import numpy as np
+
+    from shelfmart.operators import models
+
+    monkeypatch.setattr(models, "_BOOKS_AT_ONCE", 16)
+    monkeypatch.setattr(models, "_USERS_AT_ONCE", 8)
+    rng = np.random.default_rng(3)
+    users, books = rng.random((30, 4)), rng.random((90, 4)) * rng.random((90, 1))
+    books[7] = books[3]
+    rated = rng.random((30, 90)) < 0.2
+    rated[0], rated[1, 4:] = True, True
+    frame = lambda rows: spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(rows)], "id int, factors array<double>")
+    pairs = spark.createDataFrame([(int(u), int(i)) for u, i in np.argwhere(rated)], "u int, i int")
+    got = {(r.u, r.rank): r.i for r in models.best_unrated(frame(users), frame(books), pairs, 5).collect()}
+    score = np.where(rated, -np.inf, sum(np.multiply.outer(x, y) for x, y in zip(users.T, books.T)))
+    order = np.argsort(-score, axis=1, kind="stable")[:, :5]
+    assert got == {(u, n + 1): i for u in range(30) for n, i in enumerate(order[u].tolist()) if not rated[u, i]}
+
+
 def test_pair_counter_matches_brute_force_on_random_groups(spark):
     from itertools import combinations
 
