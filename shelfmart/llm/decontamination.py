@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,15 +88,27 @@ def _codes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["item", "words"])
 
 
-def _best_stretch(same: np.ndarray, penalty: int) -> tuple[int, int]:
-    """The stretch with the most matches less ``penalty`` for each word that differs."""
-    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -penalty))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain))
-    return int(np.argmin(total[:end + 1])) if end else 0, end
+def _stretches(same: np.ndarray, penalty: int, least: int) -> Iterator[tuple[int, int, int]]:
+    """Start, end and matches of separate stretches with ``least`` matches or more.
 
-
-def _verify(least: int, share: float, penalty: int = 2):
+    The first has the most matches less ``penalty`` for each word that differs,
+    the others are the best of what is left on either side.
+    """
+    open_parts = [(0, len(same))]
+    while open_parts:
+        lo, hi = open_parts.pop()
+        if np.count_nonzero(same[lo:hi]) < least:
+            continue
+        total = np.concatenate([[0], np.cumsum(np.where(same[lo:hi], 1, -penalty))])
+        end = int(np.argmax(total - np.minimum.accumulate(total)))
+        start = int(np.argmin(total[:end + 1]))
+        if matched := int(np.count_nonzero(same[lo + start:lo + end])):
+            if matched >= least:
+                yield lo + start, lo + end, matched
+            open_parts += [(lo, lo + start), (lo + end, hi)]
+
+
+def _verify(least: int, share: float, enough: int, penalty: int = 2):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             code, first = _words(batch.column("_text"))
@@ -106,9 +119,8 @@ def _verify(least: int, share: float, penalty: int = 2):
                     words, shift = np.array(hit["words"], np.int64), hit["shift"]
                     lo, hi = max(0, -shift), min(len(words), len(own) - shift)
                     same = words[lo:hi] == own[lo + shift:hi + shift]
-                    a, b = _best_stretch(same, penalty)
-                    matched = int(same[a:b].sum())
-                    if matched >= min(least, len(words)) and matched >= share * len(words):
+                    needed = min(len(words), enough, max(least, math.ceil(share * len(words))))
+                    for a, b, matched in _stretches(same, penalty, needed):
                         found.append((i, hit["item"], lo + a + shift, lo + b + shift, matched, matched / len(words)))
             row, item, start, end, matched, part = zip(*found, strict=True) if found else [()] * 6
             yield pa.RecordBatch.from_arrays(
@@ -120,14 +132,14 @@ def _verify(least: int, share: float, penalty: int = 2):
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
-                       item: str = "item_id", least: int = 8, share: float = 0.5) -> DataFrame:
+                       item: str = "item_id", least: int = 8, share: float = 0.5, enough: int = 13) -> DataFrame:
     """Stretches of documents that repeat a benchmark item, but for single substituted words.
 
     Returns ``id, item, start, end, matched, share``: the words from ``start``
     up to ``end`` of the document (letters and digits, case ignored), how many
     equal the item's, and their share of the item.  A stretch counts from
-    ``least`` equal words on (all words of a shorter item) and from ``share`` of
-    the item.  Null and empty texts, items and rows without an id match nothing;
+    ``enough`` equal words on, however long the item is.  A shorter one counts
+    if it has ``least`` equal words and ``share`` of the item, or all of it.  Null and empty texts, items and rows without an id match nothing;
     repeated items and documents give one row per distinct stretch.
     """
     spark = docs.sparkSession
@@ -144,5 +156,5 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     # Only texts that may have a hit are shuffled to meet their hits.
     maybe_hit = _maybe_listed(_bit_table(hits.select(F.xxhash64("_id").alias("key")), "key"))
     return (source.filter(maybe_hit(F.xxhash64("_id"))).join(hits, "_id")
-            .mapInArrow(_verify(least, share), "_id long, item long, start long, end long, matched long, share double").distinct()
+            .mapInArrow(_verify(least, share, enough), "_id long, item long, start long, end long, matched long, share double").distinct()
             .withColumnsRenamed({"_id": id, "item": item}))

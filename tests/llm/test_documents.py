@@ -150,3 +150,17 @@ def test_overlaps_survive_substituted_words(spark, swapped):
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame([(7, " ".join(item)), (8, None), (None, "x")], "item_id long, text string")).collect()
     assert [(r["doc_id"], r["item_id"], r["start"], r["matched"]) for r in found] == [(1, 7, 30, 20 - len(swapped))]
+
+
+def test_overlaps_with_a_part_of_a_long_item(spark):
+    rng = random.Random(9)
+    item, other = _sentence(rng, 59).split(), _sentence(rng, 39).split()
+    docs = [(1, " ".join([*_sentence(rng, 10).split(), *item[20:45], *_sentence(rng, 10).split()])),
+            (2, " ".join([*other[:13], "added", *other[13:26], "added", *other[26:]])),
+            (3, " ".join([*item[:15], *_sentence(rng, 20).split(), *item[35:]])),
+            (4, " ".join([*_sentence(rng, 10).split(), *item[20:32], *_sentence(rng, 10).split()]))]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(item)), (8, " ".join(other))], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["start"], r["matched"]) for r in found) == [
+        (1, 7, 10, 25), (2, 8, 0, 13), (2, 8, 14, 13), (2, 8, 28, 13), (3, 7, 0, 15), (3, 7, 35, 24)]
