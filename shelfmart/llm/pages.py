@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
-_DROPPED = "script|style|noscript|template|head|svg|textarea|select|button|iframe|object|title"
+#: Elements that are left out with all that is in them.  Those in _RAW hold no tags: without an end tag they reach to the end of the page.
+_DROPPED = "script|style|noscript|template|svg|textarea|select|button|iframe|object|title"
+_RAW = frozenset(("script", "style", "textarea"))
+_END = {name: re.compile(rf"(?i)</{name}\s*>") for name in _DROPPED.split("|")}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements, and words in class, id or role, of parts that are not the article.
 _ASIDE = frozenset("nav header footer aside form menu dialog".split())
@@ -27,7 +30,7 @@ _ASIDE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs
                           r"masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|"
                           r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
 _MAIN = frozenset(("article", "main"))
-_TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|$)|<({_DROPPED})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-z][^>]*(?:>|$)")
+_TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|$)|<({_DROPPED})(?=[\s/>])[^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-z][^>]*(?:>|$)")
 _NAMES = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "aside", "main")
@@ -55,6 +58,7 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     parts: list[tuple[str, bool, bool]] = []  # open elements with what they add
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
+    unclosed: set[str] = set()  # dropped elements without a further end tag
 
     def close() -> None:
         nonlocal linked
@@ -70,9 +74,20 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             pieces.append(text)
             linked += len(text.split()) if in_link else 0
 
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.search(page, at):
         read(page[at:token.start()])
         at = token.end()
+        if token[1]:
+            name = token[1].lower()
+            if name == "svg" and token[0].endswith("/>") or name in unclosed:
+                continue
+            if end := _END[name].search(page, at):
+                at = end.end()
+            elif name in _RAW:
+                at = len(page)
+            else:
+                unclosed.add(name)
+            continue
         name = (token[3] or "").lower()
         if not name:
             continue
@@ -92,7 +107,7 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 continue
             named = any(_ASIDE_NAMES.search("".join(m)) for m in _NAMES.findall(token[4])) if "=" in token[4] else False
             if name not in ("p", "li", "td", "th", "tr", "dt", "dd", "option") or named:
-                parts.append((name, named and name not in ("html", "body", "article", "main") or name in _ASIDE, name in _MAIN))
+                parts.append((name, named and name not in ("html", "head", "body", "article", "main") or name in _ASIDE, name in _MAIN))
     read(page[at:])
     close()
     return found

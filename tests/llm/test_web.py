@@ -1,6 +1,7 @@
 """Page extraction, URL judging and neighbour search on small made-up rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.llm import hosts, neighbours, pages
@@ -15,6 +16,17 @@ def test_article_text_without_the_parts_around_it(spark):
     assert got == {k: (v, len(v)) for k, v in want.items()}
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>T</title><meta charset=utf-8><body>", "<head class=nav><style>p {}</style>", "<svg-icon name=x></svg-icon>", "<select-box>", "<svg/>",
+    '<svg viewBox="0 0 1 1" />', "<select>", "<button>", "<SVG><text>Logo</text></SVG>", "<script>var a = '<p>';</script>"])
+def test_article_after_elements_without_an_end_tag(before):
+    assert pages.main_text(f"{before}<article><p>The first words.</p><p>The last words.</p></article>") == "The first words.\n\nThe last words."
+
+
+def test_open_scripts_reach_to_the_end_of_the_page():
+    assert pages.main_text("<article><p>The first words.</p><script>let a = '<p>b</p>'") == "The first words."
+
+
 def test_urls_follow_rules_then_links(spark):
     rules = [("allow", "org", "/"), ("block", "bad.org", "/x/")]
     link = lambda to: f'<a href="http://{to}/">x</a>'
