@@ -9,8 +9,10 @@ sequences, and Spark deals the pieces out by their rank.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_markers(path: str) -> dict[str, int]:
+    """Marker texts that are one token each, such as the end of a text, from the tokenizer's JSON file."""
+    return {token["content"]: token["id"] for token in json.loads(Path(path).read_text("utf-8"))["added_tokens"]}
+
+
 class OpenBins:
     """Sequences by remaining capacity, under a segment tree that finds the tightest fit."""
 
@@ -97,13 +104,13 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def _pieces(ranks, capacity: int, end: int):
+def _pieces(ranks, markers: dict[str, int], capacity: int, end: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens=markers)
         for batch in batches:
             found: list[tuple[int, int, int, int, int]] = []
             for i, text in enumerate(batch.column("_text")):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encoding.encode(text.as_py() or "", allowed_special="all")
                 ids.append(end)
                 raw = np.array(ids, "<u4")
                 start, stop = 0, (len(raw) - 1) % capacity + 1
@@ -125,11 +132,13 @@ def token_pieces(docs: DataFrame, ranks_path: str, id: str = "doc_id", text: str
 
     Returns ``id, piece, start, length, ids_crc32``.  Only the first piece of a
     text may be shorter than ``capacity``.  A null text counts as empty and
-    still yields its end token.
+    still yields its end token.  Markers in a text are single tokens, as the
+    JSON file beside ``ranks_path`` lists them.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # one vocabulary
+    markers = read_markers(str(Path(ranks_path).with_suffix(".json")))
     return (docs.select(F.col(id).cast("long").alias("_id"), F.col(text).alias("_text"))
-            .mapInArrow(_pieces(ranks, capacity, end), "_id long, piece int, start long, length long, ids_crc32 long")
+            .mapInArrow(_pieces(ranks, markers, capacity, end), "_id long, piece int, start long, length long, ids_crc32 long")
             .withColumnRenamed("_id", id))
 
 
