@@ -8,7 +8,7 @@ matter, and the result is one Spark column expression over the statistics.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +71,11 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=[*(name for name in batch.schema.names if name != "_text"), *STATISTICS])
 
 
-def text_statistics(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and the ``STATISTICS`` of each whole text; a null text counts as empty."""
-    return (docs.select(F.col(id).cast("long").alias("_id"), F.col(text).alias("_text"))
-            .mapInArrow(_statistics, "_id long, " + ", ".join(f"{k} double" for k in STATISTICS)).withColumnRenamed("_id", id))
+def text_statistics(docs: DataFrame, id: str = "doc_id", text: str = "text", also: Sequence[str] = ()) -> DataFrame:
+    """``id``, the columns ``also`` and the ``STATISTICS`` of each whole text; a null text counts as empty."""
+    types = dict(docs.dtypes)
+    return (docs.select(F.col(id).cast("long").alias("_id"), *also, F.col(text).alias("_text"))
+            .mapInArrow(_statistics, "_id long, " + "".join(f"{c} {types[c]}, " for c in also) + ", ".join(f"{k} double" for k in STATISTICS)).withColumnRenamed("_id", id))
 
 
 def tree_rules(description: str) -> list[Rule]:
@@ -120,8 +121,8 @@ def fit_rules(labelled: DataFrame, label: str = "quality", trees: int = 8, depth
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
-                   label: str = "quality", threshold: float = 0.7) -> DataFrame:
-    """Return ``id, held_out, score, predicted`` for every row of ``docs``.
+                   label: str = "quality", threshold: float = 0.7, also: Sequence[str] = ()) -> DataFrame:
+    """Return ``id, held_out, score, predicted`` and the columns ``also`` for every row of ``docs``.
 
     A quarter of the ids, by their checksum, is held out of learning.
     ``predicted`` is 1 from ``threshold`` on.  Empty and null texts are scored
@@ -129,8 +130,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     another value than 0 and 1, teach nothing.
     """
     held_out = F.crc32(F.col(id).cast("string")) % 4 == 2
-    stats = Scratch(docs.sparkSession, "quality").save(text_statistics(docs, id, text), "statistics")
+    stats = Scratch(docs.sparkSession, "quality").save(text_statistics(docs, id, text, also), "statistics")
     known = labels.select(F.col(id), F.col(label).alias("_label")).filter(~held_out)
     score = fit_rules(stats.join(known, id), "_label")
     return (stats.withColumn("score", score)
-            .select(id, F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
+            .select(id, F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), *also))
