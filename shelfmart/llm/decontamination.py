@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,8 @@ from shelfmart.session import Scratch
 #: Words that count (1) and are ignored (0) in a seed.  Their gaps differ, so that
 #: one or two substituted words nearby never spoil every mask at every place.
 MASKS = ("11111111", "1101100110111", "1110010111011", "10110111001111")
+#: Items with fewer words are sought as a whole.
+SHORTEST = min(map(len, MASKS))
 #: Bits of the tables that keep other words and other texts of the corpus from being shuffled: 4 MB each.
 FILTER_BITS = 25
 #: Letters, digits and bytes beyond ASCII, lower-cased; all else separates words.
@@ -56,15 +58,20 @@ def _maybe_listed(listed):
     return check
 
 
-def _seeds(wanted=None):
-    """Seeds of every text, or only those whose slot is set in ``wanted``."""
+def _seeds(short: Sequence[int], wanted=None):
+    """Seeds of every item, or those of documents whose slot is set in ``wanted``.
+
+    An item with one of the ``short`` numbers of words has one seed of all its words.
+    """
+    masks = [*enumerate(MASKS, 1), *((len(MASKS) + words, "1" * words) for words in short)]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             code, first = _words(batch.column("_text"))
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            for number, mask in enumerate(MASKS):
+            for number, mask in masks:
                 n = max(0, len(code) - len(mask) + 1)
-                seed = np.full(n, number + 1, np.uint64)
+                seed = np.full(n, number, np.uint64)
                 for at, counts in enumerate(mask):
                     if counts == "1":
                         seed = seed * np.uint64(codes.BASE) + code[at:at + n]
@@ -72,6 +79,8 @@ def _seeds(wanted=None):
                 keep = row[:n] == row[len(mask) - 1:]
                 if wanted is not None:
                     keep &= _is_set(wanted.value, seed)
+                elif len(mask) < SHORTEST:
+                    keep &= np.diff(first)[row[:n]] == len(mask)
                 at = np.flatnonzero(keep)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(seed[at].view(np.int64)), batch.column("_id").take(pa.array(row[at])), pa.array(at - first[row[at]])],
@@ -148,10 +157,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     items = benchmark.select(F.col(item).cast("long").alias("_id"), F.col(text).alias("_text")).filter("_id is not null and _text is not null")
 
     schema = "seed long, _id long, at long"
-    asked = scratch.save(items.mapInArrow(_seeds(), schema).withColumnsRenamed({"_id": "item", "at": "item_at"}), "seeds")
-    hits = (source.mapInArrow(_seeds(_bit_table(asked, "seed")), schema).join(asked, "seed")
+    words = scratch.save(items.mapInArrow(_codes_of, "item long, words array<long>").distinct(), "items")
+    short = sorted(r[0] for r in words.select(F.size("words").alias("n")).filter(F.col("n").between(1, SHORTEST - 1)).distinct().collect())
+    asked = scratch.save(items.mapInArrow(_seeds(short), schema).withColumnsRenamed({"_id": "item", "at": "item_at"}), "seeds")
+    hits = (source.mapInArrow(_seeds(short, _bit_table(asked, "seed")), schema).join(asked, "seed")
             .select("_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    words = items.mapInArrow(_codes_of, "item long, words array<long>").distinct()
     hits = scratch.save(hits.join(words, "item").groupBy("_id").agg(F.collect_list(F.struct("item", "shift", "words")).alias("hits")), "hits")
     # Only texts that may have a hit are shuffled to meet their hits.
     maybe_hit = _maybe_listed(_bit_table(hits.select(F.xxhash64("_id").alias("key")), "key"))

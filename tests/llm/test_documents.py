@@ -163,3 +163,11 @@ def test_overlaps_with_a_part_of_a_long_item(spark):
         spark.createDataFrame([(7, " ".join(item)), (8, " ".join(other))], "item_id long, text string")).collect()
     assert sorted((r["doc_id"], r["item_id"], r["start"], r["matched"]) for r in found) == [
         (1, 7, 10, 25), (2, 8, 0, 13), (2, 8, 14, 13), (2, 8, 28, 13), (3, 7, 0, 15), (3, 7, 35, 24)]
+
+
+def test_short_items_match_as_a_whole(spark):
+    docs = [(1, "So what is the tallest tower, they asked"), (2, "What is the tall tower"), (3, "tower"), (4, "Zanzibar!")]
+    items = [(7, "What is the tallest tower?"), (8, "zanzibar"), (9, ""), (10, "one two three four five six seven")]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["start"], r["end"], r["share"]) for r in found) == [(1, 7, 1, 6, 1.0), (4, 8, 0, 1, 1.0)]
