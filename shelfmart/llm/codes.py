@@ -86,6 +86,18 @@ def runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = end
 
 
+def pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices with about ``size`` bytes of ``text``, one row at least.
+
+    Arrays over all words of a slice take many times its bytes, so their memory
+    follows ``size`` instead of the rows that Spark puts into a batch.
+    """
+    for batch in batches:
+        lengths = numbers(pc.fill_null(pc.binary_length(batch.column(text)), 0))
+        for first, end in runs(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), size):
+            yield batch.slice(first, end - first)
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each maximal run of bytes other than white space."""
     inside = np.zeros(len(data) + 2, np.int8)

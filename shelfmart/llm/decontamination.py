@@ -66,7 +66,7 @@ def _seeds(short: Sequence[int], wanted=None):
     masks = [*enumerate(MASKS, 1), *((len(MASKS) + words, "1" * words) for words in short)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in codes.pieces(batches, "_text"):
             code, first = _words(batch.column("_text"))
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))
             for number, mask in masks:
@@ -119,7 +119,7 @@ def _stretches(same: np.ndarray, penalty: int, least: int) -> Iterator[tuple[int
 
 def _verify(least: int, share: float, enough: int, penalty: int = 2):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in codes.pieces(batches, "_text"):
             code, first = _words(batch.column("_text"))
             code, found = code.view(np.int64), []
             for i, hits in enumerate(batch.column("hits")):

@@ -38,7 +38,7 @@ def _repeated(owner: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in codes.pieces(batches, "_text"):
         data, offsets = codes.utf8(batch.column("_text"))
         n, size = batch.num_rows, np.maximum(1, np.diff(offsets))
         code, start, end, first = codes.words(data, offsets)
