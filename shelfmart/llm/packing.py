@@ -17,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +35,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def read_markers(path: str) -> dict[str, int]:
-    """Marker texts that are one token each, such as the end of a text, from the tokenizer's JSON file."""
-    return {token["content"]: token["id"] for token in json.loads(Path(path).read_text("utf-8"))["added_tokens"]}
+def read_markers(described: str) -> dict[str, int]:
+    """Marker texts that are one token each, such as the end of a text, from the tokenizer's JSON description."""
+    return {token["content"]: token["id"] for token in json.loads(described)["added_tokens"]}
 
 
 class OpenBins:
@@ -104,13 +105,29 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def _pieces(ranks, markers: dict[str, int], capacity: int, end: int):
+def _encoder(ranks: dict[bytes, int], markers: dict[str, int], described: str):
+    """Function from a text to its token ids, with the faster of two equal tokenizers where it can."""
+    fast = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=markers)
+    slow = None
+
+    def encode(text: str) -> list[int]:
+        nonlocal slow
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on very long white space
+            slow = slow or tokenizers.Tokenizer.from_str(described)
+            return slow.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+def _pieces(vocabulary, capacity: int, end: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens=markers)
+        encode = _encoder(*vocabulary.value)
         for batch in batches:
             found: list[tuple[int, int, int, int, int]] = []
             for i, text in enumerate(batch.column("_text")):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 ids.append(end)
                 raw = np.array(ids, "<u4")
                 start, stop = 0, (len(raw) - 1) % capacity + 1
@@ -135,10 +152,10 @@ def token_pieces(docs: DataFrame, ranks_path: str, id: str = "doc_id", text: str
     still yields its end token.  Markers in a text are single tokens, as the
     JSON file beside ``ranks_path`` lists them.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # one vocabulary
-    markers = read_markers(str(Path(ranks_path).with_suffix(".json")))
+    described = Path(ranks_path).with_suffix(".json").read_text("utf-8")
+    vocabulary = docs.sparkSession.sparkContext.broadcast((read_ranks(ranks_path), read_markers(described), described))  # one vocabulary
     return (docs.select(F.col(id).cast("long").alias("_id"), F.col(text).alias("_text"))
-            .mapInArrow(_pieces(ranks, markers, capacity, end), "_id long, piece int, start long, length long, ids_crc32 long")
+            .mapInArrow(_pieces(vocabulary, capacity, end), "_id long, piece int, start long, length long, ids_crc32 long")
             .withColumnRenamed("_id", id))
 
 

@@ -85,7 +85,7 @@ def test_pieces_hold_the_vocabularys_ids_and_fill_sequences_without_gaps(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rng = random.Random(4)
-    texts = [None, "", "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n x  <|endoftext|>", "Ünïcode 中文  \n\n x", *(_sentence(rng, rng.randrange(60)) for _ in range(40))]
+    texts = [None, "", "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n x  <|endoftext|>", "Ünïcode 中文  \n\n x", "a" + " \n" * 1_000_000 + "b", *(_sentence(rng, rng.randrange(60)) for _ in range(40))]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = packing.pack(packing.token_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=64), 64).toPandas()
     for i, own in rows.sort_values("piece").groupby("doc_id"):
