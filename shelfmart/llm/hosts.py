@@ -44,7 +44,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank (host, score) from ``seeds`` (host, seed) along ``links`` (src, dst, n).
 
-    Hosts that nothing reaches are left out.  Weight that reaches a host without
+    Scores keep the scale of the seeds, so that those of different seeds can be
+    compared.  Hosts that nothing reaches are left out.  Weight that reaches a host without
     links ends there.  Rounds go on until what still flows is below
     ``tolerance`` of the seeds; the flow shrinks by ``damping`` each round.
     """
@@ -54,13 +55,13 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         return seeds.select("host", F.lit(0.0).alias("score")).limit(0)
     shares = links.join(links.groupBy("src").agg(F.sum("n").alias("all")), "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share"))
     shares = scratch.save(shares, "links", rotate=False)
-    flow = scratch.save(seeds.select("host", (F.col("seed") * (1 - damping) / total).alias("score")), "flow", rotate=False)
+    flow = scratch.save(seeds.select("host", (F.col("seed") * (1 - damping)).alias("score")), "flow", rotate=False)
     scores = flow
     while True:
         flow = scratch.save(flow.join(shares, flow["host"] == shares["src"]).groupBy(F.col("dst").alias("host"))
                             .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("score")), "flow")
         moving = flow.agg(F.sum("score")).first()[0]
-        if not moving or moving < tolerance * (1 - damping):
+        if not moving or moving < tolerance * (1 - damping) * total:
             return scores
         scores = scratch.save(scores.union(flow).groupBy("host").agg(F.sum("score").alias("score")), "scores")
         scratch.drop_older(keep=4)

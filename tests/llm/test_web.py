@@ -38,13 +38,21 @@ def test_urls_follow_rules_then_links(spark):
                    4: ("spam.net", "/p", None, "block"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("far.net", "/", None, "allow")}
 
 
+def test_host_with_mostly_allowed_pages_is_allowed(spark):
+    rules = [("allow", "com", "/a/"), ("block", "com", "/b/")]
+    paths = {"mixed.com": ["/a/1", "/a/2", "/a/3", "/b/1", "/b/2", "/c"], "good.com": ["/a/1"] * 9, "bad.com": ["/b/1", "/b/2", "/a/1", "/c"]}
+    rows = [(f"http://{host}{path}", "") for host, own in paths.items() for path in own]
+    judged = hosts.judge_urls(spark.createDataFrame(rows, "url string, html string"), rules).filter("path = '/c'")
+    assert {r["host"]: r["verdict"] for r in judged.collect()} == {"mixed.com": "allow", "bad.com": "block"}
+
+
 def test_propagation_equals_the_solved_equations(spark):
     edges = [("a", "b", 2), ("a", "c", 1), ("b", "a", 1), ("c", "d", 1)]
     got = hosts.propagate(spark.createDataFrame([("a", 3.0)], "host string, seed double"), spark.createDataFrame(edges, "src string, dst string, n long"), tolerance=1e-7)
     flow = np.zeros((4, 4))
     for a, b, n in edges:
         flow["abcd".index(b), "abcd".index(a)] = n / sum(e[2] for e in edges if e[0] == a)
-    want = np.linalg.solve(np.eye(4) - 0.85 * flow, [0.15, 0, 0, 0])
+    want = np.linalg.solve(np.eye(4) - 0.85 * flow, [0.45, 0, 0, 0])
     assert np.allclose([r["score"] for r in got.orderBy("host").collect()], want, atol=1e-6)
 
 
