@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmart.operators import activity, ingest, search
+from shelfmart.operators import activity, ingest, models, search
 from shelfmart.operators.checks import IntegrityError
 from shelfmart.plans import jobs
 from shelfmart.plans.warehouse import RatingsMerge, TagsMerge, Warehouse
@@ -142,21 +142,22 @@ def test_recommendations_are_unrated_and_ten_per_user(spark, sf001):
     assert recs.groupBy("user_id").count().where("count > 10").count() == 0
 
 
-def test_minhash_estimates_track_true_jaccard(spark, sf001):
-    ratings = Warehouse(spark, sf001).table("fact_ratings")
-    pairs = jobs.similar_books_minhash_job(spark, sf001)
-    a = ratings.select(F.col("book_id").alias("book_id_a"), "user_id")
-    b = ratings.select(F.col("book_id").alias("book_id_b"), "user_id")
-    inter = a.join(b, "user_id").groupBy("book_id_a", "book_id_b").agg(F.count(F.lit(1)).alias("i"))
-    sizes = ratings.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
-    exact = (pairs.join(inter, ["book_id_a", "book_id_b"], "left")
-             .join(sizes.withColumnRenamed("book_id", "book_id_a").withColumnRenamed("n", "na"), "book_id_a")
-             .join(sizes.withColumnRenamed("book_id", "book_id_b").withColumnRenamed("n", "nb"), "book_id_b")
-             .select("est_jaccard", (F.coalesce("i", F.lit(0)) / (F.col("na") + F.col("nb") - F.coalesce("i", F.lit(0)))).alias("j")))
-    found = exact.collect()
-    assert found
-    for r in found:
-        assert abs(r.est_jaccard - r.j) < 0.3
+def test_minhash_finds_similar_reader_sets(spark):
+    """Made-up pairs of books whose reader sets share a known part."""
+    shared = {0.9: 180, 0.7: 140, 0.6: 120, 0.3: 60}
+    rows, true = [], {}
+    for pair, (similarity, common) in enumerate([*shared.items()] * 10):
+        own = (200 - common) // 2
+        first = pair * 1000
+        for book, extra in ((2 * pair, first + common), (2 * pair + 1, first + common + own)):
+            rows += [(user, book) for user in [*range(first, first + common), *range(extra, extra + own)]]
+        true[2 * pair, 2 * pair + 1] = similarity
+    found = {(r["book_id_a"], r["book_id_b"]): r["est_jaccard"]
+             for r in models.similar_by_minhash(spark.createDataFrame(rows, "user_id long, book_id long")).collect()}
+    assert set(found) <= set(true)
+    assert all(abs(found[pair] - true[pair]) < 0.25 for pair in found)
+    assert all(pair in found for pair, similarity in true.items() if similarity >= 0.7)
+    assert not any(pair in found for pair, similarity in true.items() if similarity == 0.3)
 
 
 def test_pagerank_matches_dense_fixed_point(spark, sf001):
