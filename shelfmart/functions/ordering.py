@@ -58,6 +58,50 @@ def global_rank(df: DataFrame, order: list[Column], out_col: str = "r",
     )
 
 
+def _ranged(df: DataFrame, keys: list[str], order: list[Column], num_ranges: int | None) -> DataFrame:
+    """Rows sorted by ``keys`` and ``order`` over ranges, written once: ``_rng`` is the range, ``_mid`` the place."""
+    sort = [*map(F.col, keys), *order]
+    rows = df.repartitionByRange(_num_ranges(df, num_ranges), *sort).sortWithinPartitions(*sort)
+    rows = Scratch(df.sparkSession, "rank").save(rows.withColumn("_mid", F.monotonically_increasing_id()), "ranged", rotate=False)
+    return rows.withColumn("_rng", F.shiftright("_mid", _LOCAL_BITS))
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], out_col: str = "r",
+                size_col: str = "n", num_ranges: int | None = None) -> DataFrame:
+    """Add each row's 1-based position among the rows with its ``keys``, and their number.
+
+    ``keys`` must not be null.  A frequent key is spread over many ranges; only
+    one row per key and range meets in one place.
+    """
+    ranged = _ranged(df, keys, order, num_ranges)
+    runs = ranged.groupBy("_rng", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    same = Window.partitionBy(*keys)
+    earlier = same.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("_rng", *keys, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                       F.sum("_n").over(same).alias(size_col))
+    return (ranged.join(runs, ["_rng", *keys])
+            .withColumn(out_col, F.col("_before") + F.col("_mid") - F.col("_first") + 1)
+            .select(*df.columns, out_col, size_col))
+
+
+def totals_before(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str],
+                  num_ranges: int | None = None) -> DataFrame:
+    """Add, for each new column in ``values``, the total of the named one over the earlier rows with the same ``keys``.
+
+    ``order`` must not have ties and ``keys`` must not be null.  Totals are 0
+    for the first row.  Like ``rank_within``, it splits frequent keys.
+    """
+    ranged = _ranged(df, keys, order, num_ranges)
+    before = (Window.unboundedPreceding, -1)
+    runs = ranged.groupBy("_rng", *keys).agg(*[F.sum(v).alias(f"_{out}") for out, v in values.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(*before)
+    runs = runs.select("_rng", *keys, *[F.coalesce(F.sum(f"_{out}").over(earlier), F.lit(0)).alias(f"_{out}") for out in values])
+    own = Window.partitionBy("_rng", *keys).orderBy("_mid").rowsBetween(*before)
+    rows = ranged.withColumns({out: F.coalesce(F.sum(v).over(own), F.lit(0)) for out, v in values.items()})
+    return rows.join(runs, ["_rng", *keys]).select(
+        *df.columns, *[(F.col(out) + F.col(f"_{out}")).alias(out) for out in values])
+
+
 def tile_of_rank(r: Column, n: Column, k: int) -> Column:
     """Tile 1..k of rank ``r`` among ``n`` rows, as SQL NTILE(k) assigns it.
 
