@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.llm import (
-    automata, decontamination, hosts, languages, neighbours, packing, pages, quality, simhash, suffixes,
+    automata, decontamination, groups, hosts, languages, neighbours, packing, pages, quality, quantize, simhash, suffixes,
 )
+from shelfmart.session import Scratch
 
 #: Verdicts by host and path prefix, for hosts and all their subdomains.
 URL_RULES: list[hosts.Rule] = [
@@ -89,3 +90,12 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
 def main_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Article text of every page."""
     return pages.extract_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def compressed_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part code and error of every vector, with the total error of its label and the codebooks' digest."""
+    coded, books = quantize.compress(_table(spark, folder, "embeddings"))
+    coded = Scratch(spark, "compressed").save(coded.withColumn("label", F.coalesce(F.concat(F.lit("="), "label"), F.lit(""))), "codes", rotate=False)
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    return groups.with_groups(coded, labels, "label", "n", F.col("vec_id")).select(
+        "vec_id", "code", "error", "label_error", F.lit(quantize.books_digest(books)).alias("codebooks_sha256"))
