@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.functions.ordering import global_rank
+from shelfmart.functions.ordering import global_rank, totals_before
+from shelfmart.session import Scratch
 
 
 def first_deliveries(events: DataFrame, key: str = "event_id", arrival: str = "received_time") -> DataFrame:
@@ -201,3 +202,24 @@ def reconcile_app_ratings(events: DataFrame, fact_ratings: DataFrame) -> DataFra
     status = (F.when(F.col("stored_rating").isNull(), "missing")
               .when(F.col("stored_rating") == F.col("app_rating"), "same").otherwise("different"))
     return last_app_ratings(events).join(stored, ["user_id", "book_id"], "left").withColumn("status", status)
+
+
+def rating_features(shelf_events: DataFrame) -> DataFrame:
+    """Every rating given in the app with what was known of its reader and book before that moment.
+
+    Redelivered copies count once.  Earlier ratings are those with an earlier
+    event time, however many a reader or book has: their running totals are
+    taken over ranges of time, so a bestseller is not one task.
+    """
+    ratings = shelf_events.where(
+        (F.col("action") == "rated") & F.col("user_id").isNotNull() & F.col("book_id").isNotNull()
+        & F.col("detail").isin("1", "2", "3", "4", "5")
+    ).select("user_id", "book_id", "event_time", F.col("detail").cast("int").alias("rating")).distinct()
+    ratings = Scratch(shelf_events.sparkSession, "features").save(ratings, "ratings", rotate=False)
+    rows = ratings
+    for key, name in (("user_id", "user"), ("book_id", "book")):
+        moments = ratings.groupBy(key, "event_time").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+        before = totals_before(moments, [key], [F.col("event_time")], {f"{name}_ratings": "_n", f"{name}_total": "_sum"})
+        rows = rows.join(before.drop("_n", "_sum"), [key, "event_time"]).withColumn(
+            f"{name}_mean", F.when(F.col(f"{name}_ratings") > 0, F.col(f"{name}_total") / F.col(f"{name}_ratings")))
+    return rows.select("user_id", "book_id", "event_time", "rating", "user_ratings", "user_mean", "book_ratings", "book_mean")

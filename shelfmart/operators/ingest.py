@@ -174,9 +174,16 @@ def resolve_external_ids(rows: DataFrame, dim_books: DataFrame,
 
 def load_book_tags(book_tags_raw: DataFrame, dim_books: DataFrame) -> DataFrame:
     """bridge_book_tags: resolved tag rows, repeated pairs summed (null if all null)."""
-    rows = book_tags_raw.where(F.col("tag_id").isNotNull())
-    resolved = resolve_external_ids(rows, dim_books)
-    return resolved.groupBy("book_id", "tag_id").agg(F.sum("tag_count").cast("int").alias("tag_count"))
+    return _summed_tags(resolve_external_ids(book_tags_raw, dim_books))
+
+
+def load_keyed_book_tags(book_tags: DataFrame, dim_books: DataFrame) -> DataFrame:
+    """bridge_book_tags from rows that carry the warehouse's own ``book_id``; unknown books are dropped."""
+    return _summed_tags(book_tags.join(dim_books.select("book_id"), "book_id", "left_semi"))
+
+
+def _summed_tags(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("tag_id").isNotNull()).groupBy("book_id", "tag_id").agg(F.sum("tag_count").cast("int").alias("tag_count"))
 
 
 def bridge_rules(bridge: DataFrame, dim_tags: DataFrame) -> list[Rule]:

@@ -689,6 +689,32 @@ UNION ALL SELECT 'fact_to_read', (SELECT count(*) FROM fact_to_read), 0, 0
 """)
 
 
+RATING_FEATURES_SQL = """
+WITH r AS (
+  SELECT DISTINCT user_id, book_id, event_time, CAST(detail AS INTEGER) AS rating FROM shelf_events
+  WHERE action = 'rated' AND user_id IS NOT NULL AND book_id IS NOT NULL AND detail IN ('1', '2', '3', '4', '5'))
+SELECT user_id, book_id, event_time, rating, count(*) OVER u AS user_ratings, avg(rating) OVER u AS user_mean,
+  count(*) OVER b AS book_ratings, avg(rating) OVER b AS book_mean
+FROM r WINDOW
+  u AS (PARTITION BY user_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+  b AS (PARTITION BY book_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+FOLD_EDITIONS_SQL = _q("""
+, editions AS (
+  SELECT book_id, coalesce(CASE WHEN m_work_id IS NOT NULL THEN min(book_id) OVER (PARTITION BY m_work_id) END, book_id) AS kept
+  FROM dim_books),
+r AS (SELECT kept, user_id, max(rating) AS rating FROM fact_ratings JOIN editions USING (book_id) GROUP BY ALL),
+w AS (SELECT DISTINCT kept, user_id FROM fact_to_read JOIN editions USING (book_id)),
+t AS (SELECT kept, tag_id, sum(tag_count) AS tag_count FROM bridge JOIN editions USING (book_id) GROUP BY ALL)
+SELECT kept AS book_id, count(*) AS n_editions,
+  (SELECT count(*) FROM r WHERE r.kept = e.kept) AS n_ratings, (SELECT avg(rating) FROM r WHERE r.kept = e.kept) AS mean_rating,
+  (SELECT count(*) FROM w WHERE w.kept = e.kept) AS n_to_read, (SELECT count(*) FROM t WHERE t.kept = e.kept) AS n_tags,
+  (SELECT sum(tag_count) FROM t WHERE t.kept = e.kept) AS tag_total
+FROM editions e GROUP BY kept
+""")
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> SQL, for every job that has a DuckDB statement of its result."""
     out = {}

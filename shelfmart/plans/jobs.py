@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and the folder of raw exports.
 
-Every job reads the raw tables (or the validated warehouse tables Spark
-derives from them) and returns a lazy DataFrame whose columns are the job's
+Every job reads the raw tables or the validated warehouse tables that Spark
+derives from them, in the version that the session asks for
+(``spark.shelfmart.version``, the first load by default), and returns a lazy DataFrame whose columns are the job's
 published result.  Jobs that publish files write them under the warehouse
 root in the cluster's shared folder (``spark.checkpoint.dir``).
 """
@@ -11,22 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.operators import activity, affinity, catalog, graph, ingest, models, ranking, reports, search
+from shelfmart.operators import activity, affinity, catalog, editions, graph, ingest, models, ranking, reports, search
 from shelfmart.operators.checks import enforce
+from shelfmart.plans.profiles import delivery_profile
 from shelfmart.plans.sql_names import publish_sql_names
-from shelfmart.plans.updates import add_seed_load, refresh_warehouse
+from shelfmart.plans.showcase import REPORTS, publish_reports
+from shelfmart.plans.updates import add_seed_load, fold_editions, refresh_warehouse
 from shelfmart.plans.warehouse import (
     BUILD_INPUTS,
     RatingsMerge,
     TagsMerge,
+    ShortExportsWarehouse,
     Warehouse,
     build_warehouse,
     clustered_copies,
     code_key,
+    publish_once,
     refresh_quality_snapshot,
 )
 from shelfmart.sources import store
 from shelfmart.sources.raw import read_raw, stage_exports
+from shelfmart.sources.schemas import SHORT_BOOKS
 
 RAW_TABLES = ("books_raw", "tag_names", "book_tags_raw", "ratings_raw", "to_read_raw",
               "ratings_delta", "book_tags_delta", "shelf_events")
@@ -40,25 +46,6 @@ def _raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {n: read_raw(spark, raw_dir, n) for n in RAW_TABLES}
 
 
-def _publish_once(wh: Warehouse, name: str, key: str, df: DataFrame, cluster: list[str] | None = None) -> DataFrame:
-    """Write ``df`` under ``outputs/<name>/<key>-<try>`` unless a committed copy exists; read it back.
-
-    ``cluster`` range-partitions and sorts the rows by those columns, so keyed
-    lookups skip row groups by their min/max statistics.
-    """
-    spark = wh.spark
-    base = f"{wh.root}/outputs/{name}"
-    for child in store.list_children(spark, base):
-        if child.startswith(key + "-") and store.committed(spark, f"{base}/{child}"):
-            return spark.read.parquet(f"{base}/{child}")
-    path = f"{base}/{key}-{store.new_version_name('o')}"
-    if cluster:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        df = df.repartitionByRange(parts, *cluster).sortWithinPartitions(*cluster)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _final_ratings(wh: Warehouse) -> DataFrame:
     """fact_ratings after every delivered rating batch (latest batch wins per pair)."""
     return ingest.ratings_after_deltas(wh.table("fact_ratings"), wh.raw("ratings_delta"), wh.table("dim_books"))
@@ -75,6 +62,12 @@ def load_csv_exports_job(spark: SparkSession, csv_dir: str) -> DataFrame:
     return build_warehouse_job(spark, stage_exports(spark, csv_dir, BUILD_INPUTS))
 
 
+def load_short_exports_job(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The initial load from the short files: ten-column books, and tag counts keyed by the warehouse's book_id."""
+    raw_dir = stage_exports(spark, csv_dir, BUILD_INPUTS, {"books_raw": SHORT_BOOKS})
+    return build_warehouse(ShortExportsWarehouse(spark, raw_dir))
+
+
 def add_seed_load_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return add_seed_load(warehouse(spark, raw_dir)).select("table_name", "rows_before", "rows_after")
 
@@ -84,6 +77,21 @@ def refresh_warehouse_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh_warehouse(warehouse(spark, raw_dir)).select("table_name", "rows_before", added, "changed")
 
 
+def refreshed_reports_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh the warehouse and publish the showcase reports over the refreshed tables."""
+    return publish_reports(warehouse(spark, raw_dir)).select("report_name", "row_count", "new_rows")
+
+
+def fold_editions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the work-level warehouse and summarise each of its books."""
+    wh = warehouse(spark, raw_dir)
+    return editions.work_summary(wh.table("dim_books"), fold_editions(wh))
+
+
+def delivery_profile_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return delivery_profile(warehouse(spark, raw_dir))
+
+
 def publish_sql_tables_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish_sql_names(warehouse(spark, raw_dir))
 
@@ -116,7 +124,7 @@ def register_delta_users_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     users = ingest.register_users(wh.table("dim_users"), wh.raw("ratings_delta"))
     key = store.input_key_of(wh.table_key("dim_users"), wh._raw_print("ratings_delta"))
-    return _publish_once(wh, "dim_users_registered", key, users)
+    return publish_once(wh, "dim_users_registered", key, users)
 
 
 def merge_ratings_delta_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -147,8 +155,8 @@ def clustered_rating_copies_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def quarantine_rejected_ratings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
-    key = wh._raw_print("ratings_raw")
-    return _publish_once(wh, "fact_ratings_rejected", store.input_key_of(key), reports.rejected_ratings(wh.raw("ratings_raw")))
+    key = store.input_key_of(code_key(), wh._raw_print("ratings_raw"))
+    return publish_once(wh, "fact_ratings_rejected", key, reports.rejected_ratings(wh.raw("ratings_raw")))
 
 
 # ---------------------------------------------------------------- catalog
@@ -158,7 +166,7 @@ def book_basic_stats_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def publisher_or_language_filter_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return catalog.publisher_or_language(catalog.book_stats(warehouse(spark, raw_dir).table("dim_books")))
+    return REPORTS["publisher_or_language_filter"](warehouse(spark, raw_dir))
 
 
 def metadata_search_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -170,7 +178,7 @@ def metadata_key_presence_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def language_year_rollup_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return catalog.language_year_rollup(warehouse(spark, raw_dir).table("dim_books"))
+    return REPORTS["language_year_rollup"](warehouse(spark, raw_dir))
 
 
 def rating_percentiles_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -194,7 +202,7 @@ def catalog_history_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     key = store.input_key_of(code_key(), wh._raw_print("books_raw"), wh._raw_print("books_delta"))
     history = catalog.catalog_history(wh.raw("books_raw"), wh.raw("books_delta"))
-    return _publish_once(wh, "catalog_history", key, history, cluster=["book_id", "version"])
+    return publish_once(wh, "catalog_history", key, history, cluster=["book_id", "version"])
 
 
 def editions_by_work_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -213,8 +221,7 @@ def catalog_rating_drift_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ranking
 
 def top_books_by_tag_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = warehouse(spark, raw_dir)
-    return ranking.top_n_by_tag(wh.table("bridge_book_tags"), wh.table("dim_tags"), 5)
+    return REPORTS["top_books_by_tag"](warehouse(spark, raw_dir))
 
 
 def tag_assignments_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -228,7 +235,7 @@ def tag_pivot_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def top_quality_books_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return ranking.top_quality(warehouse(spark, raw_dir).snapshot(), 50)
+    return REPORTS["top_quality_books"](warehouse(spark, raw_dir))
 
 
 def most_wanted_books_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -305,7 +312,13 @@ def _events(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dedup_shelf_events_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     first = activity.first_deliveries(wh.raw("shelf_events"))
-    return _publish_once(wh, "shelf_events_dedup", store.input_key_of(wh._raw_print("shelf_events")), first)
+    return publish_once(wh, "shelf_events_dedup", store.input_key_of(code_key(), wh._raw_print("shelf_events")), first)
+
+
+def rating_features_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    key = store.input_key_of(code_key(), wh._raw_print("shelf_events"))
+    return publish_once(wh, "rating_features", key, activity.rating_features(wh.raw("shelf_events")))
 
 
 def rating_timeline_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -369,13 +382,13 @@ def approx_daily_active_readers_job(spark: SparkSession, raw_dir: str) -> DataFr
 # ----------------------------------------------------------------- search
 
 def text_search_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return search.text_search(warehouse(spark, raw_dir).table("dim_books"), "glass orchard", 20)
+    return REPORTS["text_search"](warehouse(spark, raw_dir))
 
 
 def token_postings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     post = search.token_postings(wh.table("dim_books"))
-    return _publish_once(wh, "token_postings", wh.table_key("dim_books"), post, ["token", "book_id"])
+    return publish_once(wh, "token_postings", wh.table_key("dim_books"), post, ["token", "book_id"])
 
 
 def tag_search_lookup_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -387,25 +400,29 @@ def unmet_searches_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return search.unmet_searches(read_raw(spark, raw_dir, "search_queries"), warehouse(spark, raw_dir).table("dim_books"))
 
 
+def search_corrections_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return search.search_corrections(read_raw(spark, raw_dir, "search_queries"), warehouse(spark, raw_dir).table("dim_books"))
+
+
 def tag_title_matches_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     return search.tag_title_matches(wh.table("dim_tags"), wh.table("dim_books"))
 
 
 def fuzzy_title_search_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return search.fuzzy_search(warehouse(spark, raw_dir).table("dim_books"), "Glass Orchrad", 0.4, 20)
+    return REPORTS["fuzzy_title_search"](warehouse(spark, raw_dir))
 
 
 def trigram_postings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     post = search.trigram_postings(wh.table("dim_books"))
-    return _publish_once(wh, "trigram_postings", wh.table_key("dim_books"), post, ["trigram", "book_id"])
+    return publish_once(wh, "trigram_postings", wh.table_key("dim_books"), post, ["trigram", "book_id"])
 
 
 def metadata_postings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     post = search.metadata_postings(wh.table("dim_books"))
-    return _publish_once(wh, "metadata_postings", wh.table_key("dim_books"), post,
+    return publish_once(wh, "metadata_postings", wh.table_key("dim_books"), post,
                          ["meta_key", "meta_value", "book_id"])
 
 

@@ -24,12 +24,11 @@ STORED = {
 }
 
 
-def publish_sql_names(wh: Warehouse, schema: str = "dw") -> DataFrame:
-    """Register the current tables, the book view and the quality snapshot in ``schema``.
+def register_sql_names(wh: Warehouse, schema: str = "dw") -> None:
+    """Let the names in ``schema`` read the version of the warehouse that ``wh`` reads.
 
     Each name is a view on the folder of a validated table, replaced in one
-    step, so a running statement keeps the version it started with.  Returns
-    relation_name, column_names and row_count, as SQL sees them.
+    step, so a running statement keeps the version it started with.
     """
     spark = wh.spark
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{wh.root}/sql/{schema}'")
@@ -38,6 +37,14 @@ def publish_sql_names(wh: Warehouse, schema: str = "dw") -> DataFrame:
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{path}`")
     spark.sql(f"CREATE OR REPLACE VIEW {schema}.v_book_basic_stats AS {BOOK_STATS_VIEW.format(schema=schema)}")
 
+
+def publish_sql_names(wh: Warehouse, schema: str = "dw") -> DataFrame:
+    """Register the tables, the book view and the quality snapshot in ``schema``.
+
+    Returns relation_name, column_names and row_count, as SQL sees them.
+    """
+    spark = wh.spark
+    register_sql_names(wh, schema)
     rows = None
     for name in [*STORED, "v_book_basic_stats"]:
         columns = F.array(*[F.lit(c) for c in spark.table(f"{schema}.{name}").columns])

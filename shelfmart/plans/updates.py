@@ -12,13 +12,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructType
 
-from shelfmart.operators import ingest
-from shelfmart.operators.checks import Rule, check_unique, enforce
+from shelfmart.operators import editions, ingest
+from shelfmart.operators.checks import Rule, check_foreign_key, check_unique, enforce
 from shelfmart.operators.ranking import quality_score
-from shelfmart.plans.warehouse import Warehouse
+from shelfmart.plans.warehouse import LOADED, RatingsMerge, TagsMerge, Warehouse, _contents
+from shelfmart.session import Scratch
 from shelfmart.sources import store
+from shelfmart.sources.raw import stage_csv
+from shelfmart.sources.schemas import BOOK_TAGS_RAW, RATINGS_RAW
+
+#: Label of the commits that a refresh makes.
+REFRESH = "refresh"
 
 KEYS = {
     "dim_books": ["book_id"],
@@ -39,8 +45,13 @@ def _rules(name: str, tables: Tables) -> list[Rule]:
         return ingest.books_rules(table)
     if name == "fact_ratings":
         return ingest.ratings_rules(table, tables["dim_books"])
+    if name == "fact_to_read":
+        return ingest.to_read_rules(table, tables["dim_books"])
     unique = [Rule(f"{name} key unique", check_unique(table, KEYS.get(name, ["book_id"])))]
-    return unique + (ingest.bridge_rules(table, tables["dim_tags"]) if name == "bridge_book_tags" else [])
+    if name != "bridge_book_tags":
+        return unique
+    return [*unique, *ingest.bridge_rules(table, tables["dim_tags"]),
+            Rule("bridge_book_tags.book_id in dim_books", check_foreign_key(table, tables["dim_books"], "book_id"))]
 
 
 def _counts(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -64,7 +75,7 @@ def publish_update(wh: Warehouse, label: str, deliveries: list[str], steps: list
     Returns the manifest: table_name, path, rows_before, rows_after and changed
     for each of the six tables.  A failed check removes what was written.
     """
-    spark = wh.spark
+    spark, wh = wh.spark, wh.at(LOADED)
     base = f"{wh.root}/{label}"
     key = store.input_key_of(*[wh.table_key(name) for name in KEYS], *[wh._raw_print(name) for name in deliveries])
     for child in store.list_children(spark, base):
@@ -84,6 +95,8 @@ def publish_update(wh: Warehouse, label: str, deliveries: list[str], steps: list
         for name in KEYS:
             row = _counts(name, before[name], tables[name]).withColumn("path", F.lit(paths[name]))
             manifest = row if manifest is None else manifest.unionByName(row)
+        if "quality_snapshot" in paths:
+            manifest = manifest.withColumn("snapshot", F.lit(paths["quality_snapshot"]))
         manifest.coalesce(1).write.parquet(f"{root}/manifest")
     except Exception:
         store.remove_own(spark, root)
@@ -115,7 +128,11 @@ def add_seed_load(wh: Warehouse) -> DataFrame:
 
 
 def refresh_warehouse(wh: Warehouse) -> DataFrame:
-    """Apply every delivered catalog, tag and rating batch and recompute the quality snapshot."""
+    """Apply every delivered catalog, tag and rating batch and recompute the quality snapshot.
+
+    One commit publishes all tables.  From then on whoever opens the latest
+    version reads them; jobs that have already opened one keep it.
+    """
     def tags(tables: Tables) -> DataFrame:
         return ingest.bridge_after_deltas(
             tables["bridge_book_tags"], wh.raw("book_tags_delta"), tables["dim_books"], tables["dim_tags"])
@@ -130,4 +147,65 @@ def refresh_warehouse(wh: Warehouse) -> DataFrame:
         ("bridge_book_tags", tags), ("dim_users", users), ("fact_ratings", ratings),
         ("quality_snapshot", lambda tables: quality_score(tables["dim_books"])),
     ]
-    return publish_update(wh, "refreshes", ["books_delta", "book_tags_raw", "book_tags_delta", "ratings_delta"], steps)
+    manifest = publish_update(wh, "refreshes", ["books_delta", "book_tags_raw", "book_tags_delta", "ratings_delta"], steps)
+    rows = manifest.select("table_name", "path", "snapshot").collect()  # one row per table
+    paths = {r["table_name"]: r["path"] for r in rows} | {"quality_snapshot": rows[0]["snapshot"]}
+    wh.log.publish(REFRESH, store.input_key_of(*sorted(paths.values())), paths)
+    return manifest
+
+
+def refreshed(wh: Warehouse) -> Warehouse:
+    """The warehouse as the last refresh published it, after a refresh if there is anything new."""
+    refresh_warehouse(wh)
+    return wh.at(str([c for c in wh.log.commits() if c["label"] == REFRESH][-1]["version"]))
+
+
+def _merge_file(merge: RatingsMerge | TagsMerge, path: str, schema: StructType) -> DataFrame:
+    """Merge one CSV file as the next batch and describe what it did in one row."""
+    rows = Scratch(merge.spark, "files").save(stage_csv(merge.spark, path, schema), "rows", rotate=False)
+    content = next(iter(_contents(rows.withColumn("batch_no", F.lit(0))).values()), "no rows")
+    last = merge.last_applied() or 0
+    batch_no = last if last and merge._applied()[last] == content else last + 1
+    merge.apply_batch(batch_no, rows, content)
+    before = merge.current(batch_no - 1).select(*merge.keys, F.lit(1).alias("_old"))
+    counts = merge.changes(batch_no).join(before, merge.keys, "left").agg(
+        F.count_if(F.col("_old").isNull()).alias("inserted"), F.count("_old").alias("updated"))
+    return rows.agg(F.count(F.lit(1)).alias("lines")).crossJoin(counts).select(
+        F.lit(merge.table_name).alias("table_name"), F.lit(batch_no).alias("batch_no"), "lines", "inserted", "updated")
+
+
+def merge_delta_files(wh: Warehouse, ratings: list[str], tags: list[str], name: str = "files_merge") -> DataFrame:
+    """Merge CSV files of ratings and of tag counts, each in the given order, into the tables of the first load.
+
+    The files hold no batch number: each is the next batch, unless it repeats
+    the last one, which changes nothing.  Every value of a file is read before
+    its merge, so a line that does not fit leaves the tables as they were.
+    Returns table_name, batch_no, lines, inserted and updated for each file.
+    """
+    rating_merge, tag_merge = RatingsMerge(wh.at(LOADED), f"{name}/ratings"), TagsMerge(wh.at(LOADED), f"{name}/tags")
+    rows = None
+    for merge, schema, files in ((rating_merge, RATINGS_RAW, ratings), (tag_merge, BOOK_TAGS_RAW, tags)):
+        for path in files:
+            row = _merge_file(merge, path, schema)
+            rows = row if rows is None else rows.unionByName(row)
+        merge.compact()
+    if rows is None:
+        raise ValueError("no files to merge")
+    return Scratch(wh.spark, "files").save(rows, "report", rotate=False)
+
+
+def fold_editions(wh: Warehouse) -> dict[str, DataFrame]:
+    """Publish a warehouse in which all editions of a work are one book; return its tables.
+
+    The tables of the first load stay as they are.  The folded ones are checked
+    like them and have a manifest of their own.
+    """
+    books = wh.at(LOADED).table("dim_books")
+    steps: list[Step] = [
+        ("dim_books", lambda tables: editions.remaining_books(books)),
+        ("fact_ratings", lambda tables: editions.fold_ratings(tables["fact_ratings"], books)),
+        ("fact_to_read", lambda tables: editions.fold_to_read(tables["fact_to_read"], books)),
+        ("bridge_book_tags", lambda tables: editions.fold_tags(tables["bridge_book_tags"], books)),
+    ]
+    manifest = publish_update(wh, "works", [], steps)
+    return {r["table_name"]: wh.spark.read.parquet(r["path"]) for r in manifest.select("table_name", "path").collect()}

@@ -4,7 +4,8 @@ Layout under a warehouse root (a folder in the cluster's shared storage)::
 
     tables/<name>/<key>-<try>/         a validated table built from the inputs named by key
     snapshots/<books key>/<version>/   quality snapshots of one dim_books
-    builds/<version>/                  a published build: manifest of its seven tables
+    log/<number>.json                  a commit: the folder of each of the seven tables
+    builds/<version>/                  row counts of a published build
     ratings_merge/<key>/batches/b<N>-<try>/   rows of delta batch N, flagged accepted, validated
     ratings_merge/<key>/versions/b<N>-<try>/  fact_ratings and dim_users compacted up to batch N
     tags_merge/<key>/...                      the same for bridge_book_tags
@@ -33,6 +34,11 @@ WAREHOUSE_TABLES = (
 BUILD_INPUTS = ("books_raw", "tag_names", "book_tags_raw", "ratings_raw", "to_read_raw")
 
 
+#: Session setting that names the version which jobs read, and its words.
+VERSION_SETTING = "spark.shelfmart.version"
+LOADED, LATEST = "loaded", "latest"
+
+
 def code_key() -> str:
     """Digest of the library's source, part of every materialized table's key.
 
@@ -85,13 +91,34 @@ class Warehouse:
     checked against its rules from the written copy, and only then marked
     valid.  A table whose rules fail is removed again and raises, while the
     tables it does not depend on stay usable.
+
+    ``version`` says what is read: the tables as first loaded (``loaded``), the
+    ``latest`` commit or that with a given number.  It defaults to the session's
+    setting ``spark.shelfmart.version``, else to the first load.
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None, version: str | None = None):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         self.root = (root or default_root(spark, raw_dir)).rstrip("/")
+        self.log = store.CommitLog(spark, self.root)
         self._keys: dict[str, str] = {}
+        self._pinned = self._resolve(version or spark.conf.get(VERSION_SETTING, LOADED))
+
+    def _resolve(self, version: str) -> dict[str, str]:
+        """Folders of the wanted version, looked up once: later commits do not change what this object reads."""
+        if version == LOADED:
+            return {}
+        commit = self.log.find(None if version == LATEST else int(version))
+        if commit is None and version != LATEST:
+            raise ValueError(f"{self.root} has no version {version}")
+        return commit["tables"] if commit else {}
+
+    def at(self, version: str) -> Warehouse:
+        """The same warehouse at another version."""
+        other = type(self)(self.spark, self.raw_dir, self.root, version)
+        other._keys = self._keys
+        return other
 
     # -- identities ------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -117,6 +144,8 @@ class Warehouse:
         return None
 
     def table_path(self, name: str) -> str:
+        if name in self._pinned:
+            return self._pinned[name]
         path = self._valid_path(name)
         if path is None:
             path = self._materialize(name)
@@ -176,6 +205,8 @@ class Warehouse:
         return f"{self.root}/snapshots/{self.table_key('dim_books')}"
 
     def snapshot_path(self) -> str:
+        if "quality_snapshot" in self._pinned:
+            return self._pinned["quality_snapshot"]
         base = self._snapshot_dir()
         done = [v for v in store.list_children(self.spark, base) if store.exists(self.spark, f"{base}/{v}/_VALID")]
         if done:
@@ -185,26 +216,26 @@ class Warehouse:
     def snapshot(self) -> DataFrame:
         return self.spark.read.parquet(self.snapshot_path())
 
-    # -- published builds ------------------------------------------------
-    def builds(self) -> list[str]:
-        base = f"{self.root}/builds"
-        return [b for b in store.list_children(self.spark, base) if store.committed(self.spark, f"{base}/{b}")]
 
-    def current_build(self) -> str | None:
-        b = self.builds()
-        return b[-1] if b else None
+class ShortExportsWarehouse(Warehouse):
+    """Warehouse of the short exports, whose tag rows are keyed by the warehouse's own book ids."""
+
+    def _build(self, name: str) -> DataFrame:
+        if name == "bridge_book_tags":
+            tags = self.raw("book_tags_raw").withColumnRenamed("goodreads_book_id", "book_id")
+            return ingest.load_keyed_book_tags(tags, self.table("dim_books"))
+        return super()._build(name)
 
 
 def build_warehouse(wh: Warehouse) -> DataFrame:
     """Initial load of all raw exports, published as one build.
 
     Tables are materialized in dependency order, each checked before it is
-    marked valid.  The build is published by writing its manifest (one row
-    per table: name, row count, folder) last; if any table fails, no manifest
-    is written and the previous build stays current.  Unchanged inputs reuse
-    the validated tables, so a rerun gives identical tables.
+    marked valid.  A commit in the warehouse's log then publishes them together;
+    if any table fails, there is none and the previous version stays current.
+    Unchanged inputs reuse the validated tables and their commit.
     """
-    spark = wh.spark
+    spark, wh = wh.spark, wh.at(LOADED)
     paths = {}
     for name in ("dim_books", "dim_tags", "dim_users", "bridge_book_tags", "fact_ratings", "fact_to_read"):
         paths[name] = wh.table_path(name)
@@ -221,9 +252,29 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
     manifest = manifest.coalesce(1)
     out = f"{wh.root}/builds/{store.new_version_name()}"
     manifest.write.mode("errorifexists").parquet(out)
+    wh.log.publish("build", store.input_key_of(*[wh.table_key(name) for name in _RAW_DEPS]), paths)
     return spark.read.parquet(out).select("table_name", "row_count")
 
 
+def publish_once(wh: Warehouse, name: str, key: str, df: DataFrame, cluster: list[str] | None = None) -> DataFrame:
+    """Write ``df`` under ``outputs/<name>/<key>-<try>`` unless a committed copy exists; read it back.
+
+    ``cluster`` range-partitions and sorts the rows by those columns, so keyed
+    lookups skip row groups by their min/max statistics.
+    """
+    spark = wh.spark
+    base = f"{wh.root}/outputs/{name}"
+    for child in store.list_children(spark, base):
+        if child.startswith(key + "-") and store.committed(spark, f"{base}/{child}"):
+            return spark.read.parquet(f"{base}/{child}")
+    path = f"{base}/{key}-{store.new_version_name('o')}"
+    if cluster:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        df = df.repartitionByRange(parts, *cluster).sortWithinPartitions(*cluster)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def refresh_quality_snapshot(wh: Warehouse) -> tuple[DataFrame, str]:
     """Recompute the quality snapshot from dim_books as a new version.
 
@@ -269,22 +320,24 @@ def clustered_copies(wh: Warehouse, out_root: str) -> dict[str, str]:
 
 # ------------------------------------------------------------- delta merges
 
-def _batches(delta: DataFrame) -> list[int]:
-    """The delivered batch numbers (a handful of small integers)."""
-    return sorted(r[0] for r in delta.select("batch_no").distinct().collect())
+def _contents(delta: DataFrame) -> dict[int, str]:
+    """For each delivered batch (a handful) a text that is equal for equal rows in any order."""
+    cells = [c for name in delta.columns if name != "batch_no" for c in (F.col(name).isNull(), F.col(name))]
+    sums = delta.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cells).cast("decimal(20,0)")).alias("sum"))
+    return {r["batch_no"]: f"{r['n']} rows, {r['sum']}" for r in sums.collect()}
 
 
 def _committed_batches(spark: SparkSession, base: str, marker: str = "_done") -> list[tuple[int, str]]:
-    """(batch_no, folder) of every committed batch folder, ascending.
+    """(batch_no, folder) of every committed batch, ascending; the latest folder of each.
 
     A folder is ``b<batch>-<attempt>``; an attempt that stopped before writing
     its marker is ignored and a retry writes a fresh attempt folder.
     """
-    done = []
-    for name in store.list_children(spark, base):
+    done = {}
+    for name in store.list_children(spark, base):  # attempts of a batch sort by time
         if name.startswith("b") and store.exists(spark, f"{base}/{name}/{marker}"):
-            done.append((int(name[1:].split("-")[0]), f"{base}/{name}"))
-    return sorted(done)
+            done[int(name[1:].split("-")[0])] = f"{base}/{name}"
+    return sorted(done.items())
 
 
 def _attempt_path(base: str, batch_no: int) -> str:
@@ -296,12 +349,16 @@ class _OrderedMerge:
 
     Applying a batch validates it and records its change set (the rows it
     upserts) in a batch folder committed by a marker; that folder is the
-    progress record.  After a stop the merge resumes after the last committed
-    batch, and a batch at or below it is skipped, so re-applying changes
+    progress record.  After a stop the merge resumes with the first batch that
+    has none, and a batch with the same rows is skipped, so re-applying changes
     nothing.  The marker also publishes the batch: a table version is the last
     compacted one before it with the later change sets applied (latest batch
     wins per key).  So a batch writes only its own rows, and every earlier
     version stays readable.  ``run`` compacts at its end.
+
+    The marker holds a fingerprint of the delivered rows.  A batch that comes
+    again with other rows was corrected: its new change set takes the place of
+    the old one, and the stored change sets after it are applied again on top.
     """
 
     keys: list[str]
@@ -327,8 +384,14 @@ class _OrderedMerge:
     def _done(self) -> list[tuple[int, str]]:
         return _committed_batches(self.spark, f"{self.base}/batches")
 
+    def _made_of(self, batch_no: int) -> str:
+        """Names the change sets up to a batch that a full table includes."""
+        return store.input_key_of(*[path for b, path in self._done() if b <= batch_no])
+
     def _compactions(self) -> list[tuple[int, str]]:
-        return _committed_batches(self.spark, f"{self.base}/versions")
+        """Full tables, but for those that hold a change set which was corrected or came late."""
+        return [(b, path) for b, path in _committed_batches(self.spark, f"{self.base}/versions")
+                if store.read_text(self.spark, f"{path}/_done") == self._made_of(b)]
 
     def last_applied(self) -> int | None:
         done = self._done()
@@ -356,10 +419,15 @@ class _OrderedMerge:
             *[F.max_by(c, "batch_no").alias(c) for c in value_cols])
         return table.join(latest.select(*self.keys), self.keys, "left_anti").unionByName(latest.select(*table.columns))
 
-    def apply_batch(self, batch_no: int, batch: DataFrame) -> bool:
-        """Validate one batch and record its changes, unless it was applied already."""
-        last = self.last_applied()
-        if last is not None and batch_no <= last:
+    def _applied(self) -> dict[int, str]:
+        """Fingerprint of every applied batch."""
+        return {b: store.read_text(self.spark, f"{path}/_done") for b, path in self._done()}
+
+    def apply_batch(self, batch_no: int, batch: DataFrame, content: str | None = None) -> bool:
+        """Validate one batch, which may be empty, and record its changes, unless the same rows were applied already."""
+        if content is None:
+            content = _contents(batch.withColumn("batch_no", F.lit(batch_no))).get(batch_no, "no rows")
+        if self._applied().get(batch_no) == content:
             return False
         path = _attempt_path(f"{self.base}/batches", batch_no)
         try:
@@ -368,7 +436,7 @@ class _OrderedMerge:
         except Exception:
             store.remove_own(self.spark, path)
             raise
-        store.write_text(self.spark, f"{path}/_done", str(batch_no))
+        store.write_text(self.spark, f"{path}/_done", content)
         return True
 
     def compact(self, pending: int = 1) -> None:
@@ -381,18 +449,19 @@ class _OrderedMerge:
         path = _attempt_path(f"{self.base}/versions", last)
         for name, df in self._current_tables().items():
             df.write.parquet(f"{path}/{name}")
-        store.write_text(self.spark, f"{path}/_done", str(last))
+        store.write_text(self.spark, f"{path}/_done", self._made_of(last))
 
     def _current_tables(self) -> dict[str, DataFrame]:
         return {self.table_name: self.current()}
 
     def run(self, delta: DataFrame) -> DataFrame:
-        """Apply all batches of ``delta`` in order; it is read once and split by batch."""
-        last = self.last_applied()
-        delta = delta if last is None else delta.where(F.col("batch_no") > last)
-        delta = Scratch(self.spark, "delta").save(delta, "batches", by=("batch_no",))
-        for b in _batches(delta):
-            self.apply_batch(b, delta.where(F.col("batch_no") == b))
+        """Apply the batches of ``delta`` that are new or have other rows than before, in order."""
+        applied = self._applied()
+        contents = {b: content for b, content in _contents(delta).items() if applied.get(b) != content}
+        if contents:
+            delta = Scratch(self.spark, "delta").save(delta.where(F.col("batch_no").isin(*contents)), "batches", by=("batch_no",))
+        for b in sorted(contents):
+            self.apply_batch(b, delta.where(F.col("batch_no") == b), contents[b])
         self.compact()
         return self.current()
 
@@ -453,6 +522,6 @@ class TagsMerge(_OrderedMerge):
 
 
 __all__ = [
-    "Warehouse", "build_warehouse", "refresh_quality_snapshot",
-    "clustered_copies", "RatingsMerge", "TagsMerge", "IntegrityError", "default_root",
+    "Warehouse", "ShortExportsWarehouse", "build_warehouse", "refresh_quality_snapshot",
+    "clustered_copies", "publish_once", "RatingsMerge", "TagsMerge", "IntegrityError", "default_root",
 ]

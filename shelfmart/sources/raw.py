@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmart.session import input_key, shared_dir
@@ -49,17 +50,24 @@ def stage_csv(spark: SparkSession, path: str, schema: StructType, multiline: boo
     )
 
 
-def stage_exports(spark: SparkSession, csv_dir: str, names: tuple[str, ...]) -> str:
+def stage_exports(spark: SparkSession, csv_dir: str, names: tuple[str, ...],
+                  layouts: dict[str, StructType] | None = None) -> str:
     """Copy the exports ``<csv_dir>/<name>.csv`` to typed raw tables; return their folder.
 
     Writing every column parses every value, so a value or line that does not
     fit fails here, before any table is built.  Unchanged exports are staged once.
+    ``layouts`` gives the columns of files that differ from the raw table; those
+    that a file lacks are null.
     """
+    layouts = layouts or {}
     prints = store.fingerprint(spark, [f"{csv_dir.rstrip('/')}/{name}.csv" for name in names])
-    out = f"{shared_dir(spark)}/shelfmart/exports-{input_key(csv_dir)}/{store.input_key_of(prints)}"
+    out = f"{shared_dir(spark)}/shelfmart/exports-{input_key(csv_dir)}/{store.input_key_of(prints, *sorted(layouts))}"
     for name in names:
         path = raw_path(out, name)
         if not store.committed(spark, path):
-            rows = stage_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], name in MULTILINE_EXPORTS)
+            layout = layouts.get(name, RAW_SCHEMAS[name])
+            rows = stage_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", layout, name in MULTILINE_EXPORTS)
+            rows = rows.select(*[F.col(f.name) if f.name in layout.names else F.lit(None).cast(f.dataType).alias(f.name)
+                                 for f in RAW_SCHEMAS[name]])
             rows.write.mode("overwrite").parquet(path)
     return out

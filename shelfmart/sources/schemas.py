@@ -35,6 +35,10 @@ BOOKS_RAW = _schema(
     ("ratings_1", I), ("ratings_2", I), ("ratings_3", I), ("ratings_4", I), ("ratings_5", I),
     ("image_url", S), ("small_image_url", S), ("publisher", S),
 )
+#: The short catalog export: ten of the columns, in its own order.
+SHORT_BOOKS = StructType([BOOKS_RAW[name] for name in (
+    "book_id", "title", "authors", "language_code", "original_publication_year",
+    "average_rating", "ratings_count", "isbn", "isbn13", "publisher")])
 TAG_NAMES = _schema(("tag_id", L), ("tag_name", S))
 BOOK_TAGS_RAW = _schema(("goodreads_book_id", L), ("tag_id", L), ("tag_count", I))
 RATINGS_RAW = _schema(("user_id", L), ("book_id", L), ("rating", I))

@@ -8,9 +8,11 @@ a failed or interrupted write is never read.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,6 +54,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a new file; false if there is one already."""
+    fs, hpath, _ = _fs(spark, path)
+    try:
+        out = fs.create(hpath, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName() or fs.exists(hpath):
+            return False
+        raise
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
@@ -67,6 +83,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Data files at or below ``path``, each with a text that changes with its content."""
+    fs, hpath, _ = _fs(spark, path)
+    found, listing = [], fs.listFiles(hpath, True)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((str(status.getPath().toString()), f"{status.getLen()} {status.getModificationTime()}"))
+    return sorted(found)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Sizes and modification times of input files, for change detection."""
     parts = []
@@ -92,30 +119,47 @@ def new_version_name(prefix: str = "v") -> str:
     return f"{prefix}{time.strftime('%Y%m%d%H%M%S', time.gmtime(seconds))}{nanos:09d}-{uuid.uuid4().hex[:8]}"
 
 
-class VersionedTable:
-    """One logical table stored as immutable version folders under ``root``."""
+class CommitLog:
+    """Numbered commits of a warehouse; each names the folder of every table.
+
+    A commit is one small file.  Creating it fails if the number is taken, so
+    two writers never publish the same version, and all tables of a commit
+    become visible together.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def versions(self) -> list[str]:
-        return [v for v in list_children(self.spark, self.root)
-                if committed(self.spark, f"{self.root}/{v}")]
-
-    def current_path(self) -> str | None:
-        vs = self.versions()
-        return f"{self.root}/{vs[-1]}" if vs else None
-
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
-
-    def publish(self, df: DataFrame, name: str | None = None) -> str:
-        """Write ``df`` as a new version; return its path."""
-        path = f"{self.root}/{name or new_version_name()}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        self.root = f"{root.rstrip('/')}/log"
+
+    def commits(self) -> list[dict]:
+        """All finished commits in order: ``version``, ``key``, ``label`` and ``tables`` (name to folder)."""
+        fs, hpath, _ = _fs(self.spark, self.root)
+        names = sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+        found = []
+        for name in names:
+            if name.endswith(".json"):
+                try:
+                    found.append(json.loads(read_text(self.spark, f"{self.root}/{name}") or ""))
+                except ValueError:  # still being written
+                    continue
+        return found
+
+    def find(self, version: int | None = None) -> dict | None:
+        """The commit with this number, or the latest one."""
+        found = [c for c in self.commits() if version is None or c["version"] == version]
+        return found[-1] if found else None
+
+    def publish(self, label: str, key: str, tables: dict[str, str]) -> dict:
+        """Commit ``tables`` unless the last commit with this ``label`` has the same ``key``; return it."""
+        while True:
+            commits = self.commits()
+            same = [c for c in commits if c["label"] == label]
+            if same and same[-1]["key"] == key:
+                return same[-1]
+            version = max((c["version"] for c in commits), default=0) + 1
+            commit = {"version": version, "label": label, "key": key, "tables": tables}
+            if create_text(self.spark, f"{self.root}/{version:08d}.json", json.dumps(commit)):
+                return commit
 
 
 def input_key_of(*parts: str) -> str:
