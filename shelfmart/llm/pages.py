@@ -1,8 +1,9 @@
 """Main text of web pages: flat text blocks, kept or dropped by a small decision tree.
 
 A block is described by its own and its neighbours' word counts and link
-densities and by the parts of the page that it stands in.  The tree is trained
-on the labelled example pages below.
+densities, and by what the page itself says about the part that it stands in.
+The tree is trained on the labelled example pages below.  On pages that mark no
+parts, words and links alone decide.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import html
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -29,33 +31,50 @@ _ASIDE = frozenset("nav header footer aside form menu dialog".split())
 _ASIDE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
                           r"masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|"
                           r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
+#: Names that only tell how a page is laid out, such as ``no-sidebar``.
+_LAYOUT = re.compile(r"(?i)(?<![^\s])(?:no|has|with|without|hide|show)[_-]\S*")
 _MAIN = frozenset(("article", "main"))
+#: Elements that may hold a heading of their own without being the article.
+_HEADED = frozenset("nav header footer aside dialog".split())
+_REPEATED = frozenset("p li td th tr dt dd option".split())
 _TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|$)|<({_DROPPED})(?=[\s/>])[^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-z][^>]*(?:>|$)")
 _NAMES = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "aside", "main")
+#: Of equally good questions the tree asks the first.
+FEATURES = ("links", "links_before", "links_after", "words", "words_before", "words_after", "aside", "main")
+
+_LONG = "After three days of rain the river left its bed near the old mill and reached the first houses, where people had carried all they owned upstairs."
+_MIDDLE = "A decision is expected next week, when the last report on the ground is ready."
 
 #: Example pages, made up to train the tree.  A block that starts with + belongs to the article, one with - does not.
 EXAMPLES = (
     "<nav><ul><li><a>-Home</a><li><a>-World news</a></ul></nav><div class='ad'>-Buy two lamps and get one free this week only in our shop.</div>"
-    "<article><h1>+The river rose again</h1><p>+After three days of rain the river left its bed near the old mill and reached the first houses.</p>"
+    f"<article><h1>+The river rose again</h1><p>+{_LONG}</p>"
     "<p>+Nobody was hurt.</p><p>+Yes.</p></article><footer>-All rights reserved, and a long line about who runs this site and where to write to.</footer>",
     "<header><a>-Start</a> <a>-Login</a></header><main><h2>+A short guide</h2><p>+Boil the water first and add the rice when it is hot.</p>"
     "<ul><li>+Rice</li><li>+Salt and pepper</li></ul><p>+See <a>the longer guide to cooking rice</a>.</p>"
     "<div class='comments'><p>-I tried this yesterday and it was really good, my whole family liked it a lot.</p><p>-Thanks!</p></div></main>"
     "<aside><p>-Read more about our kitchen courses, which start every month in all large cities.</p></aside>",
-    "<div><a>-Home</a> <a>-Shop</a> <a>-Contact</a></div><div><p>+The committee met on Monday to speak about the new bridge and its costs, which have doubled.</p>"
-    "<p>+A decision is expected next week, when the last report on the ground below the pillars is ready.</p></div>"
-    "<div><a>-Terms of use</a> <a>-Privacy</a></div><form>-Your name and address please, so that we can send you our letter.</form>",
     "<div id='cookie-notice'>-We use cookies to make this page better for you and for everyone who reads it.</div>"
     "<article><p>+One word.</p><p>+<a>Source</a></p><aside>-Also popular today</aside><p>+The end came quickly for the small shop at the corner of the market.</p></article>",
+    "<nav><a>-Home</a></nav><article><p>+Short.</p><p>+<a>The full report on the mill</a></p><p>+Read on here:</p><p>+<a>Part two</a></p><p>+Thanks to all.</p></article>"
+    "<footer><a>-Terms of use</a></footer>",
 )
 
+#: Parts of pages that mark none.  Menus, link lists and lines between them stand out by their links and their neighbours.
+_BEFORE = ("", "<div>-<a>Home</a> <a>Shop</a></div>", "<ul><li>-<a>Home</a><li>-<a>Sport</a><li>-<a>World news today</a></ul>",
+           "<div>-<a>Login</a></div><div>-Menu</div><div>-<a>News today</a> <a>Weather</a> <a>All sport</a></div>")
+_TEXT = (f"<p>+{_LONG}</p>", f"<h1>+A new bridge</h1><p>+{_LONG}</p><p>+{_MIDDLE}</p>", f"<p>+{_MIDDLE}</p><p>+Nobody was hurt.</p><p>+{_LONG}</p>",
+         f"<h2>+Rain</h2><p>+{_LONG} <a>Read the report</a>.</p><p>+It stopped.</p>",
+         f"<p>+{_LONG}</p><p>+Yes.</p><p>+<a>The first report</a> says so: {_MIDDLE}</p>")
+_AFTER = ("", "<div>-<a>Terms</a> <a>Privacy</a></div>", "<ul><li>-<a>Ten ways to save water in your garden</a><li>-<a>More</a></ul>",
+          "<div>-<a>By mail</a> <a>By post</a></div><div>-Follow us</div><div>-<a>Here on our page</a> <a>There</a></div>")
+
 
 def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Text blocks of a page: text, words, linked words, whether in an aside part, whether in the main part."""
     found: list[tuple[str, int, int, bool, bool]] = []
-    parts: list[tuple[str, bool, bool]] = []  # open elements with what they add
+    parts: list[list] = []  # open elements: name, whether aside, whether main, whether the article may lie inside
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
     unclosed: set[str] = set()  # dropped elements without a further end tag
@@ -64,7 +83,7 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         nonlocal linked
         words = html.unescape("".join(pieces)).split()
         if words:
-            found.append((" ".join(words), len(words), min(linked, len(words)), any(p[1] for p in parts), any(p[2] for p in parts)))
+            found.append((" ".join(words), len(words), min(linked, len(words)), [p for p in parts if p[1]], any(p[2] for p in parts)))
         pieces.clear()
         linked = 0
 
@@ -102,25 +121,28 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             if any(p[0] == name for p in parts):
                 while parts.pop()[0] != name:
                     pass
-        elif name not in _VOID and name not in ("p", "li", "td", "th", "tr", "dt", "dd", "option") or "=" in token[4]:
-            if name in _VOID:
-                continue
-            named = any(_ASIDE_NAMES.search("".join(m)) for m in _NAMES.findall(token[4])) if "=" in token[4] else False
-            if name not in ("p", "li", "td", "th", "tr", "dt", "dd", "option") or named:
-                parts.append((name, named and name not in ("html", "head", "body", "article", "main") or name in _ASIDE, name in _MAIN))
+            continue
+        named = any(_ASIDE_NAMES.search(_LAYOUT.sub("", "".join(m))) for m in _NAMES.findall(token[4])) if "=" in token[4] else False
+        main = name in _MAIN and not named
+        if main or name == "h1":
+            for part in parts:  # a wrapper around the article is no part beside it, whatever its name
+                part[3] = part[3] or main or part[0] not in _HEADED
+        if name not in _VOID and (name not in _REPEATED or named):
+            parts.append([name, named and name not in ("html", "head", "body", "main") or name in _ASIDE, main, False])
     read(page[at:])
     close()
-    return found
+    return [(*block[:3], any(not part[3] for part in block[3]), block[4]) for block in found]
 
 
 def features(found: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
     """One row of ``FEATURES`` per block."""
-    own = np.array([(b[1], b[2] / b[1]) for b in found], float).reshape(-1, 2)
+    own = np.array([(b[2] / b[1], b[1]) for b in found], float).reshape(-1, 2)
     none = np.zeros((1, 2))
-    return np.hstack([own, np.vstack([none, own])[:-1], np.vstack([own, none])[1:], np.array([b[3:] for b in found], float).reshape(-1, 2)])
+    near = np.stack([own, np.vstack([none, own])[:-1], np.vstack([own, none])[1:]], 2)
+    return np.hstack([near[:, 0], near[:, 1], np.array([b[3:] for b in found], float).reshape(-1, 2)])
 
 
-def grow(rows: np.ndarray, keep: np.ndarray, depth: int = 4):
+def grow(rows: np.ndarray, keep: np.ndarray, depth: int = 6):
     """A decision tree: the share of kept rows, or (feature, threshold, tree up to it, tree above)."""
     if depth == 0 or keep.all() or not keep.any():
         return float(keep.mean())
@@ -142,7 +164,7 @@ def grow(rows: np.ndarray, keep: np.ndarray, depth: int = 4):
 def trained_tree():
     """The tree for the labelled examples."""
     rows, keep = [], []
-    for page in EXAMPLES:
+    for page in (*EXAMPLES, *map("".join, product(_BEFORE, _TEXT, _AFTER))):
         found = blocks(page)
         rows.append(features(found))
         keep += [b[0][0] == "+" for b in found]

@@ -23,6 +23,24 @@ def test_article_after_elements_without_an_end_tag(before):
     assert pages.main_text(f"{before}<article><p>The first words.</p><p>The last words.</p></article>") == "The first words.\n\nThe last words."
 
 
+LONG = "The council met on Monday to speak about the new bridge and what it would cost the town."
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content no-sidebar'>{}</div>", "<div class='page has-header with-menu'>{}</div>", "<form action=/x><h1>Bridge</h1>{}</form>",
+    "<div id='sidebar-layout'><article>{}</article></div><div class=comments><article class=comment><p>I liked this a lot, and so did all my friends.</p></article></div>",
+    "<div><a>Home</a> <a>World news</a></div>{}<div><a>Terms</a> <a>Privacy</a></div>", "<ul><li><a>Home</a><li><a>Sport</a></ul><div>{}</div>"])
+def test_wrappers_and_unmarked_menus(page):
+    article = f"<p>{LONG}</p><p>Nobody agreed.</p><p>{LONG}</p>"
+    assert pages.main_text(page.format(article)).removeprefix("Bridge\n\n") == f"{LONG}\n\nNobody agreed.\n\n{LONG}"
+
+
+def test_neighbours_decide_about_unmarked_blocks():
+    block = lambda words, links: (f"{words} words", words, links, False, False)
+    decide = lambda *found: pages.kept(pages.trained_tree(), pages.features([*found])).tolist()
+    assert decide(block(40, 0), block(2, 0), block(40, 0))[1] and not decide(block(2, 2), block(2, 0), block(4, 4))[1]
+
+
 def test_open_scripts_reach_to_the_end_of_the_page():
     assert pages.main_text("<article><p>The first words.</p><script>let a = '<p>b</p>'") == "The first words."
 
