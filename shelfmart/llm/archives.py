@@ -25,6 +25,9 @@ from shelfmart.session import Scratch
 #: Profile of records that only name an earlier one with the same payload.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+#: Writer options for archives: compressed as is usual, at the level that costs the least time.
+COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _ARC = {"record_id": "string", "url": "string", "ip": "string", "date": "string", "mime": "string", "head": "string",
         "size": "long", "digest": "string", "payload": "binary"}
 _WARC = {"record_id": "string", "type": "string", "url": "string", "date": "string", "refers_to": "string", "head": "string",
@@ -219,7 +222,7 @@ def convert_arc(spark: SparkSession, arc: str, warc: str, order: Column | None =
         _field("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"))
     # The writer ends each row with the last of the four characters behind a record.
     record = F.concat(F.encode(header, "utf-8"), F.col("block"), F.lit(b"\r\n\r"))
-    records.withColumn("block", block).select(record.cast("string")).write.option("lineSep", "\n").option("compression", "gzip").text(warc)
+    records.withColumn("block", block).select(record.cast("string")).write.option("lineSep", "\n").options(**COMPRESSION).text(warc)
 
 
 def with_originals(records: DataFrame) -> DataFrame:
