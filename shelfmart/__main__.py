@@ -1,8 +1,10 @@
 """Command line: run one job on a folder of raw exports and show its result.
 
-    python -m shelfmart <job> <raw_dir> [--rows N] [--out PATH]
+    python -m shelfmart <job> <raw_dir> [--rows N] [--out PATH] [--version V]
 
-``--out`` writes the result as Parquet instead of showing it.  The session
+``--out`` writes the result as Parquet instead of showing it.  ``--version``
+names the warehouse version to read: ``latest`` (the default), ``loaded`` for the
+first load, or a number from the warehouse's log.  The session
 needs ``spark.checkpoint.dir`` (pass it with spark-submit ``--conf``).
 """
 
@@ -11,6 +13,7 @@ from __future__ import annotations
 import argparse
 
 from shelfmart.plans import jobs
+from shelfmart.plans.warehouse import LATEST, VERSION_SETTING
 from shelfmart.session import build_session
 
 
@@ -21,8 +24,9 @@ def main() -> None:
     parser.add_argument("raw_dir")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--out")
+    parser.add_argument("--version", default=LATEST)
     args = parser.parse_args()
-    spark = build_session(f"shelfmart-{args.job}")
+    spark = build_session(f"shelfmart-{args.job}", conf={VERSION_SETTING: args.version})
     result = getattr(jobs, f"{args.job}_job")(spark, args.raw_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

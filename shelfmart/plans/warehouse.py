@@ -130,6 +130,9 @@ class Warehouse:
         return self._keys[name]
 
     def table_key(self, name: str) -> str:
+        """Identity of a table's content: of its folder in a committed version, else of what it is built from."""
+        if name in self._pinned:
+            return input_key(self._pinned[name])
         parts = [code_key()] + [self._raw_print(r) for r in _RAW_DEPS[name]]
         parts += [self.table_key(t) for t in _TABLE_DEPS.get(name, ())]
         return input_key(name + "|" + "|".join(parts))
@@ -473,6 +476,7 @@ class RatingsMerge(_OrderedMerge):
     table_name = "fact_ratings"
 
     def __init__(self, wh: Warehouse, name: str = "ratings_merge"):
+        wh = wh.at(LOADED)
         super().__init__(wh, f"{wh.root}/{name}/{wh.table_key('fact_ratings')}-{wh.table_key('dim_users')}")
 
     def _rows(self, batch: DataFrame) -> DataFrame:
@@ -512,6 +516,7 @@ class TagsMerge(_OrderedMerge):
     table_name = "bridge_book_tags"
 
     def __init__(self, wh: Warehouse, name: str = "tags_merge"):
+        wh = wh.at(LOADED)
         super().__init__(wh, f"{wh.root}/{name}/{wh.table_key('bridge_book_tags')}")
 
     def _rows(self, batch: DataFrame) -> DataFrame:
