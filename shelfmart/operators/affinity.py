@@ -95,7 +95,7 @@ PAIR_BLOCK_ITEMS = 2048
 
 
 def co_pairs(pairs_of: DataFrame, group: str, item: str, a: str, b: str,
-             block_items: int = PAIR_BLOCK_ITEMS) -> DataFrame:
+             block_items: int = PAIR_BLOCK_ITEMS, skip: str | None = None) -> DataFrame:
     """(a, b, n) with a < b: the number of groups holding both items.
 
     ``pairs_of`` holds each (group, item) once.  The self-join on the group
@@ -106,49 +106,132 @@ def co_pairs(pairs_of: DataFrame, group: str, item: str, a: str, b: str,
     (i, j) for every j >= i and to (h, i) for every h <= i, and each pair of
     items meets at exactly one key (lower block, higher block).  The table of
     split groups is written first, so Spark sees its size when it picks a join.
+
+    ``skip`` names a boolean column: two rows of a group that both have it set
+    are not counted.  In a split group such rows have blocks of their own,
+    which never meet each other.
     """
     # Rows with a null group or item never form a pair.
-    rows = pairs_of.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull())
+    skipped = F.col(skip) if skip else F.lit(False)
+    rows = (pairs_of.select(group, item, skipped.alias("_s"))
+            .where(F.col(group).isNotNull() & F.col(item).isNotNull()))
     hot = (
-        rows.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
+        rows.groupBy(group).agg(F.count(F.lit(1)).alias("_d"), F.count_if("_s").alias("_n"))
         .where(F.col("_d") > block_items)
-        .select(group, F.ceil(F.col("_d") / block_items).cast("int").alias("_k"))
+        .select(group, F.ceil((F.col("_d") - F.col("_n")) / block_items).cast("int").alias("_k"),
+                F.ceil(F.col("_n") / block_items).cast("int").alias("_m"))
     )
     hot = Scratch(rows.sparkSession, "pairs").save(hot, "split-groups")
+    apart = F.col("_s") & (F.col("_m") > 0)
+    block = F.when(apart, F.col("_k") + F.pmod(F.xxhash64(F.col(item)), F.col("_m"))).otherwise(
+        F.pmod(F.xxhash64(F.col(item)), F.col("_k")))
     tagged = (
         rows.join(hot, group, "left")
-        .select(group, item, F.coalesce(F.col("_k"), F.lit(1)).alias("_k"))
-        .withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_k")).cast("int"))
+        .select(group, item, "_s", F.coalesce(F.col("_k"), F.lit(1)).alias("_k"), F.coalesce(F.col("_m"), F.lit(0)).alias("_m"))
+        .where(F.col("_k") > 0)
+        .withColumn("_blk", block.cast("int"))
     )
-    lower = tagged.select(group, F.col(item).alias("_x"), F.col("_blk").alias("_i"),
-                          F.explode(F.sequence(F.col("_blk"), F.col("_k") - 1)).alias("_j"))
-    upper = tagged.select(group, F.col(item).alias("_y"), F.col("_blk").alias("_j"),
-                          F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i"))
+    lower = tagged.where(~apart).select(
+        group, F.col(item).alias("_x"), F.col("_s").alias("_sx"), F.col("_blk").alias("_i"),
+        F.explode(F.sequence(F.col("_blk"), F.col("_k") + F.col("_m") - 1)).alias("_j"))
+    upper = tagged.select(
+        group, F.col(item).alias("_y"), F.col("_s").alias("_sy"), F.col("_blk").alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.least(F.col("_blk"), F.col("_k") - 1))).alias("_i"))
     # Within one block each unordered pair appears twice; keep x < y there.
     # Across blocks an item sits in one block only, so x != y.
     joined = (
         lower.join(upper, [group, "_i", "_j"])
-        .where((F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y")))
+        .where(((F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y"))) & ~(F.col("_sx") & F.col("_sy")))
         .select(F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b))
     )
     return joined.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
 
 
-def co_readership_top_k(fact_ratings: DataFrame, k: int = 10) -> DataFrame:
-    """For every book, the ``k`` books most often co-rated, ties by smaller id."""
-    pairs = co_pairs(fact_ratings, "user_id", "book_id", "b1", "b2")
-    # Each unordered pair is aggregated once and then mirrored row by row.
-    mirrored = F.explode(F.array(
-        F.struct(F.col("b1").alias("book_id"), F.col("b2").alias("other_book_id")),
-        F.struct(F.col("b2").alias("book_id"), F.col("b1").alias("other_book_id"))))
-    both = pairs.select(mirrored.alias("p"), "n").select("p.book_id", "p.other_book_id", "n")
+# Every book is first compared with this many of the most rated books.  Most
+# neighbours are among them, and the k-th best of these counts is the bound
+# that all other books must reach.
+HEAD_BOOKS = 40
+
+# Most readers of one book that may be left out of the pair counts.
+MOST_LEFT_OUT = 256
+
+
+def _best(df: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("book_id").orderBy(F.col("n").desc(), F.col("other_book_id").asc())
-    return (
-        both.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("book_id", F.col("rank").cast("int").alias("rank"), "other_book_id",
-                F.col("n").cast("long").alias("shared_users"))
-    )
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def _both_ways(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Each counted pair as a row of either book."""
+    mirrored = F.explode(F.array(
+        F.struct(F.col(a).alias("book_id"), F.col(b).alias("other_book_id")),
+        F.struct(F.col(b).alias("book_id"), F.col(a).alias("other_book_id"))))
+    return pairs.select(mirrored.alias("p"), "n").select("p.book_id", "p.other_book_id", "n")
+
+
+def leave_out_busy_readers(rated: DataFrame, bounds: DataFrame, most: int = MOST_LEFT_OUT) -> DataFrame:
+    """``rated`` with a flag ``left_out`` for the readers of each book who rated the most books.
+
+    ``bounds`` holds the count ``bound`` that a neighbour of a book must reach.
+    Two thirds of bound - 1 readers are flagged, ``most`` at most: fewer than
+    the bound, so whoever reaches it also shares a reader without the flag.
+    A reader of D books costs D * D pairs, so the busiest ones save most.
+    """
+    busy = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+    rows = rated.join(busy, "user_id").select("user_id", "book_id", F.struct("_d", "user_id").alias("_busy"))
+    # The constant limit keeps at most this many readers of a book per task before the shuffle.
+    w = Window.partitionBy("book_id").orderBy(F.col("_busy").desc())
+    ranked = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= most)
+    allowed = F.least(F.lit(most), F.floor((F.col("bound") - 1) * 2 / 3))
+    last = ranked.join(bounds.select("book_id", allowed.alias("_allowed")), "book_id").where(
+        F.col("_rn") <= F.col("_allowed")).groupBy("book_id").agg(F.min("_busy").alias("_last"))
+    return rows.join(last, "book_id", "left").select(
+        "user_id", "book_id", F.coalesce(F.col("_busy") >= F.col("_last"), F.lit(False)).alias("left_out"))
+
+
+def co_readership_top_k(fact_ratings: DataFrame, k: int = 10, heads: int = HEAD_BOOKS,
+                        most_left_out: int = MOST_LEFT_OUT) -> DataFrame:
+    """For every book, the ``k`` books most often co-rated, ties by smaller id.
+
+    The result is that of counting every pair, but most pairs are never made.
+    The ``heads`` most rated books are counted with all books; a book's k-th
+    best count among them is its bound.  The busiest readers of a book, fewer
+    than its bound, are then left out while all other pairs are counted.  Only
+    pairs that could still reach a bound have their left-out readers added.
+    """
+    scratch = Scratch(fact_ratings.sparkSession, "co-readership")
+    rated = fact_ratings.select("user_id", "book_id").where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+    top = [r["book_id"] for r in rated.groupBy("book_id").count()
+           .orderBy(F.col("count").desc(), "book_id").limit(heads).collect()]
+    is_head = F.col("book_id").isin(top)
+    with_heads = scratch.save(
+        rated.join(rated.where(is_head).withColumnRenamed("book_id", "other_book_id"), "user_id")
+        .where(F.col("book_id") != F.col("other_book_id"))
+        .groupBy("book_id", "other_book_id").agg(F.count(F.lit(1)).alias("n")), "heads")
+    others = with_heads.where(~is_head)
+    bounds = _best(others, k).where(F.col("rank") == k).select("book_id", F.col("n").alias("bound"))
+
+    rest = scratch.save(leave_out_busy_readers(rated.where(~is_head), bounds, most_left_out), "rest")
+    left_out = rest.where("left_out").groupBy("book_id").agg(F.collect_list("user_id").alias("readers"))
+    books = scratch.save(rest.select("book_id").distinct().join(bounds, "book_id", "left").join(left_out, "book_id", "left")
+                         .select("book_id", F.coalesce("bound", F.lit(0)).alias("bound"),
+                                 F.coalesce("readers", F.array().cast("array<long>")).alias("readers")), "books")
+    pairs = co_pairs(rest, "user_id", "book_id", "b1", "b2", skip="left_out")
+    for side in ("1", "2"):
+        pairs = pairs.join(books.select(F.col("book_id").alias(f"b{side}"), F.col("bound").alias(f"bound{side}"),
+                                        F.size("readers").alias(f"out{side}")), f"b{side}")
+    possible = scratch.save(pairs.where(F.col("n") + F.least("out1", "out2") >= F.least("bound1", "bound2"))
+                            .select("b1", "b2", "n"), "possible")
+    for side in ("1", "2"):
+        possible = possible.join(books.select(F.col("book_id").alias(f"b{side}"), F.col("readers").alias(f"readers{side}")), f"b{side}")
+    counted = possible.withColumn("n", F.col("n") + F.size(F.array_intersect("readers1", "readers2")))
+
+    # Head rows hold every book; a head's own neighbours outside the heads are the same rows turned round.
+    found = (with_heads.select("book_id", "other_book_id", "n")
+             .unionByName(others.select(F.col("other_book_id").alias("book_id"), F.col("book_id").alias("other_book_id"), "n"))
+             .unionByName(_both_ways(counted, "b1", "b2")))
+    return _best(found, k).select("book_id", F.col("rank").cast("int").alias("rank"), "other_book_id",
+                                  F.col("n").cast("long").alias("shared_users"))
 
 
 # Readers are compared over this many of the most liked books by which of them

@@ -21,7 +21,7 @@ from shelfmart.operators.checks import (
     check_unique,
     enforce,
 )
-from shelfmart.operators.merge import first_per_key, upsert
+from shelfmart.operators.merge import first_per_key, insert_ignore, upsert
 from shelfmart.sources.schemas import META_KEYS
 
 
@@ -98,8 +98,7 @@ def delivered_books(books_delta: DataFrame) -> DataFrame:
 
 def add_books(dim_books: DataFrame, delivered: DataFrame) -> DataFrame:
     """dim_books plus the first delivered row of every new book; stored rows stay as they are."""
-    new = delivered.join(dim_books.select("book_id"), "book_id", "left_anti")
-    return dim_books.unionByName(first_per_key(new, ["book_id"], [F.col("batch_no")]).select(dim_books.columns))
+    return insert_ignore(dim_books, delivered, ["book_id"], [F.col("batch_no")])
 
 
 def books_rules(dim_books: DataFrame) -> list[Rule]:

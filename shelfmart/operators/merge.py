@@ -28,8 +28,8 @@ def insert_ignore(target: DataFrame, source: DataFrame, keys: list[str],
     cols = target.columns
     if order_by is None:
         order_by = [F.col(c).asc_nulls_last() for c in source.columns if c not in keys]
-    src = first_per_key(source.select(*cols), keys, order_by or [F.lit(1)])
-    return target.unionByName(src.join(target.select(*keys), keys, "left_anti"))
+    new = source.join(target.select(*keys), keys, "left_anti")
+    return target.unionByName(first_per_key(new, keys, order_by or [F.lit(1)]).select(*cols))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], fail_on_repeat: bool = True) -> DataFrame:
