@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators import activity, affinity, catalog, editions, graph, ingest, models, ranking, reports, search
 from shelfmart.operators.checks import enforce
+from shelfmart.plans.colocated import colocated
 from shelfmart.plans.profiles import delivery_profile
 from shelfmart.plans.sql_names import publish_sql_names
 from shelfmart.plans.showcase import REPORTS, publish_reports
@@ -291,7 +292,8 @@ def tag_average_rating_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def user_rating_summary_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
-    return affinity.user_rating_summary(wh.table("dim_users"), wh.table("fact_ratings"), wh.table("fact_to_read"))
+    by_user = [colocated(wh, name, "user_id") for name in ("fact_ratings", "fact_to_read")]
+    return affinity.user_rating_summary(wh.table("dim_users"), *by_user)
 
 
 def book_rating_summary_job(spark: SparkSession, raw_dir: str) -> DataFrame:
