@@ -49,6 +49,15 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert got == {i: (p, c) for i, (p, c) in enumerate(zip(prints, _components(np.array(prints, np.uint64), 4)))}
 
 
+def test_groups_are_found_once_and_never_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
+    found = simhash.near_duplicates(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+    assert plan.count("Scan parquet") == 2  # fingerprints and their groups, both written before
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_dense_groups_of_fingerprints_lose_no_link(spark):
     rng = random.Random(2)
     values = sorted({c ^ sum({1 << rng.randrange(62) for _ in range(rng.randrange(5))}) for c in (5, 2**61) for _ in range(250)})
