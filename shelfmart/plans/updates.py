@@ -160,18 +160,18 @@ def refreshed(wh: Warehouse) -> Warehouse:
     return wh.at(str([c for c in wh.log.commits() if c["label"] == REFRESH][-1]["version"]))
 
 
-def _merge_file(merge: RatingsMerge | TagsMerge, path: str, schema: StructType) -> DataFrame:
-    """Merge one CSV file as the next batch and describe what it did in one row."""
+def _merge_file(merge: RatingsMerge | TagsMerge, path: str, schema: StructType) -> tuple[str, int, int, int, int]:
+    """Merge one CSV file as the next batch; return its row of the report, counted before the next file is read."""
     rows = Scratch(merge.spark, "files").save(stage_csv(merge.spark, path, schema), "rows", rotate=False)
     content = next(iter(_contents(rows.withColumn("batch_no", F.lit(0))).values()), "no rows")
     last = merge.last_applied() or 0
     batch_no = last if last and merge._applied()[last] == content else last + 1
     merge.apply_batch(batch_no, rows, content)
-    before = merge.current(batch_no - 1).select(*merge.keys, F.lit(1).alias("_old"))
-    counts = merge.changes(batch_no).join(before, merge.keys, "left").agg(
-        F.count_if(F.col("_old").isNull()).alias("inserted"), F.count("_old").alias("updated"))
-    return rows.agg(F.count(F.lit(1)).alias("lines")).crossJoin(counts).select(
-        F.lit(merge.table_name).alias("table_name"), F.lit(batch_no).alias("batch_no"), "lines", "inserted", "updated")
+    pairs = merge.changes(batch_no).select(*merge.keys)
+    present = merge.pairs(batch_no - 1).join(pairs, merge.keys, "left_semi").distinct()
+    lines, changed, updated = (rows.agg(F.count(F.lit(1))).crossJoin(pairs.agg(F.count(F.lit(1))))
+                               .crossJoin(present.agg(F.count(F.lit(1)))).first())
+    return merge.table_name, batch_no, lines, changed - updated, updated
 
 
 def merge_delta_files(wh: Warehouse, ratings: list[str], tags: list[str], name: str = "files_merge") -> DataFrame:
@@ -183,15 +183,13 @@ def merge_delta_files(wh: Warehouse, ratings: list[str], tags: list[str], name:
     Returns table_name, batch_no, lines, inserted and updated for each file.
     """
     rating_merge, tag_merge = RatingsMerge(wh.at(LOADED), f"{name}/ratings"), TagsMerge(wh.at(LOADED), f"{name}/tags")
-    rows = None
+    report = []
     for merge, schema, files in ((rating_merge, RATINGS_RAW, ratings), (tag_merge, BOOK_TAGS_RAW, tags)):
-        for path in files:
-            row = _merge_file(merge, path, schema)
-            rows = row if rows is None else rows.unionByName(row)
+        report += [_merge_file(merge, path, schema) for path in files]
         merge.compact()
-    if rows is None:
+    if not report:
         raise ValueError("no files to merge")
-    return Scratch(wh.spark, "files").save(rows, "report", rotate=False)
+    return wh.spark.createDataFrame(report, "table_name string, batch_no int, lines long, inserted long, updated long")
 
 
 def fold_editions(wh: Warehouse) -> dict[str, DataFrame]:

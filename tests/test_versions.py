@@ -86,6 +86,21 @@ def test_file_with_a_bad_line_leaves_the_tables_as_they_were(spark):
     assert_same_rows(merge.current().collect(), [(7, 1, 5), (9, 1, 2)])
 
 
+def test_each_merged_file_is_counted_against_the_pairs_before_it(spark):
+    path = folder(spark, "counted")
+    write_tables(spark, path, **small_tables())
+    write_lines(spark, f"{path}/first.csv", "a,b,c\n7,1,5\n9,1,2")
+    write_lines(spark, f"{path}/second.csv", "a,b,c\n9,1,3\n11,1,4")
+    wh = Warehouse(spark, path)
+    report = updates.merge_delta_files(wh, [f"{path}/first.csv", f"{path}/second.csv"], [])
+    assert "Scan parquet" not in report._jdf.queryExecution().executedPlan().toString()  # nothing is left to count
+    assert_same_rows(report.collect(), [("fact_ratings", 1, 2, 1, 1), ("fact_ratings", 2, 2, 1, 1)])
+    merge = RatingsMerge(wh, "files_merge/ratings")
+    for batch_no in (1, 2):
+        pairs = merge.current(batch_no).select("user_id", "book_id")
+        assert_same_rows(merge.pairs(batch_no).distinct().collect(), pairs.collect())
+
+
 def test_only_new_deliveries_are_profiled(spark):
     path = folder(spark, "profiles")
     write_tables(spark, path, ratings_raw=[{"user_id": u, "book_id": 1, "rating": None} for u in range(40)])
