@@ -168,3 +168,10 @@ def test_late_event_moves_a_reader_to_an_earlier_cohort(spark):
     assert got.columns == expected.columns
     assert_same_rows(got.collect(), expected.collect())
     assert_same_rows(run().collect(), expected.collect())
+
+
+def test_readers_who_share_one_book_are_not_paired_up(spark):
+    readers = spark.createDataFrame([(u, 0, [u, 900, 901] if u < 3 else [901]) for u in range(50)] + [(60, 1, [1, 901])],
+                                    "user_id long, mask int, books array<long>")
+    got = affinity._readers_by_two_books(readers).select("a.user_id", "b.user_id", "n")
+    assert_same_rows(got.collect(), [(0, 1, 2), (0, 2, 2), (1, 2, 2), (1, 60, 2)])
