@@ -335,11 +335,22 @@ def tag_cooccurrence(bridge: DataFrame) -> DataFrame:
     return pairs.select("tag_a", "tag_b", F.col("n").cast("long").alias("n_books"))
 
 
+# About so many liked books have their tags counted in one task.
+LIKED_BOOKS_A_TASK = 100_000
+
+
 def user_tag_affinity(fact_ratings: DataFrame, bridge: DataFrame, k: int = 3, min_rating: int = 4) -> DataFrame:
-    """Each user's ``k`` tags most often carried by books they rated ``min_rating`` or more."""
+    """Each user's ``k`` tags most often carried by books they rated ``min_rating`` or more.
+
+    A liked book moves to its reader's task with all its tags in one row; they
+    are counted there.
+    """
     liked = fact_ratings.where(F.col("rating") >= min_rating).select("user_id", "book_id")
-    tags = bridge.select("book_id", "tag_id")
-    counts = liked.join(tags, "book_id").groupBy("user_id", "tag_id").agg(F.count(F.lit(1)).alias("n_books"))
+    tags = bridge.groupBy("book_id").agg(F.sort_array(F.collect_list("tag_id")).alias("tags"))
+    tasks = max(int(liked.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), liked.count() // LIKED_BOOKS_A_TASK + 1)
+    carried = liked.join(tags, "book_id").select("user_id", "tags").repartition(tasks, "user_id")
+    counts = carried.select("user_id", F.explode("tags").alias("tag_id")).groupBy("user_id", "tag_id").agg(
+        F.count(F.lit(1)).alias("n_books"))
     w = Window.partitionBy("user_id").orderBy(F.col("n_books").desc(), F.col("tag_id").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

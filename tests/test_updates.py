@@ -175,3 +175,12 @@ def test_readers_who_share_one_book_are_not_paired_up(spark):
                                     "user_id long, mask int, books array<long>")
     got = affinity._readers_by_two_books(readers).select("a.user_id", "b.user_id", "n")
     assert_same_rows(got.collect(), [(0, 1, 2), (0, 2, 2), (1, 2, 2), (1, 60, 2)])
+
+
+def test_tags_of_liked_books_are_counted_where_they_arrive(spark):
+    ratings = spark.createDataFrame([(1, 1, 5), (1, 2, 4), (1, 3, 3), (2, 3, 4), (3, 4, 5)], "user_id long, book_id long, rating int")
+    bridge = spark.createDataFrame([(1, 7), (1, 8), (2, 8), (2, 9), (3, 6), (3, 9)], "book_id long, tag_id long")
+    got = affinity.user_tag_affinity(ratings, bridge, k=2)
+    assert_same_rows(got.collect(), [(1, 1, 8, 2), (1, 2, 7, 1), (2, 1, 6, 1), (2, 2, 9, 1)])
+    moved = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("tag_id" in line for line in moved)  # no row for each tag of each liked book
