@@ -318,6 +318,29 @@ def test_best_unrated_equals_scoring_every_pair(spark, monkeypatch):
     assert got == {(u, n + 1): i for u in range(30) for n, i in enumerate(order[u].tolist()) if not rated[u, i]}
 
 
+def test_users_move_once_to_thousands_of_books_of_equal_norm(spark, monkeypatch):
+    import numpy as np
+
+    from shelfmart.operators import models
+    from shelfmart.session import Scratch
+
+    saved = {}
+    save = Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda self, df, name="t", **more: saved.setdefault(name, save(self, df, name, **more)))
+    rng = np.random.default_rng(5)
+    users, books = rng.random((20, 3)), rng.random((5000, 3))
+    books /= np.linalg.norm(books, axis=1)[:, None]
+    frame = lambda rows: spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(rows)], "id int, factors array<double>")
+    rated = spark.createDataFrame([(u, i) for u in range(10) for i in range(u * 400)], "u int, i int")
+    got = {(r.u, r.rank): r.i for r in models.best_unrated(frame(users), frame(books), rated, 5).collect()}
+    score = sum(np.multiply.outer(x, y) for x, y in zip(users.T, books.T))
+    for u in range(10):
+        score[u, :u * 400] = -np.inf
+    order = np.argsort(-score, axis=1, kind="stable")[:, :5]
+    assert got == {(u, n + 1): i for u in range(20) for n, i in enumerate(order[u].tolist())}
+    assert saved["shelves"].count() == 1  # a user is sent once for each shelf
+
+
 def test_pair_counter_matches_brute_force_on_random_groups(spark):
     from itertools import combinations
 
