@@ -271,6 +271,22 @@ def test_reader_communities_equal_union_find_over_pair_counts(spark, sf001):
     assert got == want
 
 
+def test_reader_communities_count_no_pairs_within_the_main_community(spark, monkeypatch):
+    from shelfmart.operators import graph
+
+    counted = []
+    co_pairs = graph.co_pairs
+    monkeypatch.setattr(graph, "co_pairs", lambda *args, **more: counted.append(co_pairs(*args, **more)) or counted[-1])
+    # Three readers like books 1 to 30, and others 1 alone.  Book 40 is linked to 5 only, 50 and 51 to each other, 60 to none.
+    rows = [(u, b, 5) for u in range(3) for b in range(1, 31)] + [(u, b, 4) for u in (10, 11, 12) for b in (5, 40)]
+    rows += [(u, b, 4) for u in (20, 21, 22) for b in (50, 51)] + [(u, 60, 5) for u in (20, 30, 31)] + [(1, 60, 3)]
+    rows += [(u, 1, 5) for u in range(40, 50)]
+    got = {r.book_id: (r.community, r.size) for r in graph.reader_communities(
+        spark.createDataFrame(rows, "user_id long, book_id long, rating int")).collect()}
+    assert got == {b: (1, 31) for b in [*range(1, 31), 40]} | {50: (50, 2), 51: (50, 2), 60: (60, 1)}
+    assert {(r.src, r.dst) for r in counted[0].collect()} == {(5, 40), (50, 51), (50, 60), (51, 60)}
+
+
 def test_recommendations_with_ids_beyond_32_bits(spark, sf001):
     from shelfmart.operators.models import recommend_books
 
