@@ -7,16 +7,51 @@ iteration.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.operators.affinity import co_pairs, shared_readers
-from shelfmart.session import Scratch, shared_dir
+from shelfmart.session import Scratch
+
+
+# About so many edges are kept in one block and walked in one task.
+EDGES_A_BLOCK = 4_000_000
+
+
+def _edge_block(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
+    """One row for a block with all edges of its left nodes.
+
+    ``degrees`` holds the left nodes' degrees, ``ends`` for each edge the place
+    of its right node in ``rights``, left node by left node.  ``weights`` adds up
+    1 / degree over the left neighbours of each right node, ``counts`` counts them.
+    """
+    left, right = np.unique(edges["l"].to_numpy(), return_inverse=True)[1], edges["r"].to_numpy()
+    rights, ends = np.unique(right, return_inverse=True)
+    left, ends = np.divmod(np.unique(left * len(rights) + ends), len(rights))
+    degrees = np.bincount(left)
+    return pd.DataFrame({
+        "block": [key[0]], "lefts": [len(degrees)], "degrees": [degrees.astype("<i4").tobytes()],
+        "ends": [ends.astype("<i4").tobytes()], "rights": [rights],
+        "weights": [np.bincount(ends, weights=1.0 / degrees[left])], "counts": [np.bincount(ends)]})
+
+
+def _walk(damping: float, base: float):
+    """The function that takes right scores to a block's left nodes and back."""
+    def walk(block: pd.DataFrame, scores: pd.DataFrame) -> pd.DataFrame:
+        scores = scores.sort_values("r")  # the order of the block's right nodes
+        degrees, ends = (np.frombuffer(block[c].iloc[0], "<i4") for c in ("degrees", "ends"))
+        share = scores["share"].to_numpy()
+        left = base + damping * np.add.reduceat(share[ends], np.cumsum(degrees) - degrees)
+        return pd.DataFrame({"block": scores["block"], "r": scores["r"], "count": np.bincount(ends),
+                             "part": np.bincount(ends, weights=np.repeat(left / degrees, degrees))})
+    return walk
 
 
 def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "book_id",
                        damping: float = 0.85, tol: float = 1e-8, max_steps: int = 400,
-                       check_every: int = 2) -> DataFrame:
+                       check_every: int = 2, block_edges: int = EDGES_A_BLOCK) -> DataFrame:
     """PageRank of the right-hand nodes of an undirected bipartite graph.
 
     Scores are the fixed point of s(v) = (1 - d) / N + d * sum over neighbours u
@@ -25,6 +60,11 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
     from left, then left from right) converges like full iterations at half
     the cost.
 
+    The edges are shuffled once, into blocks of about ``block_edges`` that hold
+    all edges of their left nodes.  A step sends each right score to the blocks
+    where the node has edges, and one sum for each such node back; edges and
+    left scores stay where they are.
+
     Two half-steps apply d^2 M, where M is the two-step walk between right
     nodes; its top eigenvalue is exactly 1 (once per connected component),
     so the slowest error mode shrinks by exactly r = d^2 per two half-steps.
@@ -37,53 +77,54 @@ def pagerank_bipartite(edges: DataFrame, left: str = "user_id", right: str = "bo
     than ``max_steps`` steps.
     """
     spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
-    deg_l = e.groupBy("l").agg(F.count(F.lit(1)).alias("dl"))
-    deg_r = e.groupBy("r").agg(F.count(F.lit(1)).alias("dr"))
-    n_l, n_r = deg_l.count(), deg_r.count()
-    n = n_l + n_r
-    if n_r == 0:
-        return spark.createDataFrame([], f"{right} long, score double")
-    base = (1.0 - damping) / n
-    ratio = damping * damping
-    boost = ratio / (1.0 - ratio)
     scratch = Scratch(spark, "pagerank")
-    e = scratch.save(e.join(deg_l, "l").join(deg_r, "r").select(
-        "l", "r", (F.lit(1.0) / F.col("dl")).alias("wl"), (F.lit(1.0) / F.col("dr")).alias("wr")), "edges", rotate=False)
-
-    # Scores are read back from files of known size, so Spark broadcasts them only while they are small.
-    left_scores = scratch.save(deg_l.select("l", F.lit(1.0 / n).alias("s")), "left")
-    prev_right = None
-    prev_est = None
-    est = None
-    prev_change = None
-    for step in range(1, max_steps + 1):
-        right_scores = (e.join(left_scores, "l").groupBy("r")
-                        .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("wl"))).alias("s")))
-        right_scores = scratch.save(right_scores, "right")
-        if prev_right is not None and step % check_every == 0:
-            est = scratch.save(
-                right_scores.join(prev_right.withColumnRenamed("s", "p"), "r")
-                .select("r", (F.col("s") + (F.col("s") - F.col("p")) * F.lit(boost)).alias("s")), "estimate")
-            if prev_est is not None:
-                change = (est.join(prev_est.withColumnRenamed("s", "p"), "r")
-                          .agg(F.max(F.abs(F.col("s") - F.col("p")) / F.abs(F.col("s"))).alias("c")).first()["c"])
-                if change == 0:
-                    break
-                if change is not None and prev_change:
-                    q = change / prev_change
-                    if q < 1 and change * q / (1 - q) < tol:
+    boost = damping * damping / (1.0 - damping * damping)
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).dropna()
+    kind = e.schema["r"].dataType.simpleString()
+    n_blocks = e.count() // block_edges + 1
+    blocks = (e.withColumn("block", F.pmod(F.xxhash64("l"), F.lit(n_blocks)).cast("int")).groupBy("block")
+              .applyInPandas(_edge_block, f"block int, lefts long, degrees binary, ends binary, rights array<{kind}>, "
+                                          "weights array<double>, counts array<long>"))
+    with scratch.bucketed(blocks, "block", n_blocks) as blocks:
+        n_l = blocks.agg(F.sum("lefts").alias("n")).first()["n"]
+        if not n_l:
+            return spark.createDataFrame([], f"{right} {kind}, score double")
+        # The first step starts from equal left scores.
+        parts = blocks.select("block", F.inline(F.arrays_zip("rights", "weights", "counts"))).toDF("block", "r", "part", "count")
+        n = n_l + parts.select("r").distinct().count()
+        base = (1.0 - damping) / n
+        parts = parts.withColumn("part", F.col("part") / n)
+        walked = blocks.select("block", "degrees", "ends").groupBy("block")
+
+        prev_right = None
+        prev_est = None
+        prev_change = None
+        for step in range(1, max_steps + 1):
+            right_scores = scratch.save(parts.groupBy("r").agg(
+                (F.lit(base) + F.lit(damping) * F.sum("part")).alias("s"), F.sum("count").alias("degree"),
+                F.collect_list("block").alias("blocks")), "right")
+            if prev_right is not None and step % check_every == 0:
+                est = scratch.save(
+                    right_scores.select("r", "s").join(prev_right.select("r", F.col("s").alias("p")), "r")
+                    .select("r", (F.col("s") + (F.col("s") - F.col("p")) * F.lit(boost)).alias("s")), "estimate")
+                if prev_est is not None:
+                    change = (est.join(prev_est.withColumnRenamed("s", "p"), "r")
+                              .agg(F.max(F.abs(F.col("s") - F.col("p")) / F.abs(F.col("s"))).alias("c")).first()["c"])
+                    if change == 0:
                         break
-                prev_change = change
-            prev_est = est
-        prev_right = right_scores
-        left_scores = scratch.save(
-            e.join(right_scores, "r").groupBy("l")
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("wr"))).alias("s")), "left")
-        scratch.drop_older(keep=6)
-    else:
-        raise RuntimeError(f"PageRank did not converge within {max_steps} steps")
+                    if change is not None and prev_change:
+                        q = change / prev_change
+                        if q < 1 and change * q / (1 - q) < tol:
+                            break
+                    prev_change = change
+                prev_est = est
+            prev_right = right_scores
+            sent = right_scores.select(F.explode("blocks").alias("block"), "r", (F.col("s") / F.col("degree")).alias("share"))
+            parts = walked.cogroup(sent.groupBy("block")).applyInPandas(
+                _walk(damping, base), f"block int, r {kind}, count long, part double")
+            scratch.drop_older(keep=6)
+        else:
+            raise RuntimeError(f"PageRank did not converge within {max_steps} steps")
     return est.select(F.col("r").alias(right), F.col("s").alias("score"))
 
 

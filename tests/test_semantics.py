@@ -16,6 +16,7 @@ from shelfmart.functions.text import jaccard, python_trigrams, trigrams
 from shelfmart.operators import activity, catalog, graph, ingest, ranking, search
 from shelfmart.operators.checks import IntegrityError
 from shelfmart.operators.merge import upsert
+from shelfmart.session import Scratch
 from shelfmart.sources.schemas import BOOKS_RAW
 
 
@@ -252,3 +253,25 @@ def test_pagerank_stops_at_once_on_a_complete_graph(spark):
     full = spark.createDataFrame([(u, b) for u in range(3) for b in range(3)], "user_id long, book_id long")
     scores = [r["score"] for r in graph.pagerank_bipartite(full, max_steps=8).collect()]
     assert all(abs(s - 1 / 6) < 1e-9 for s in scores)
+
+
+def test_pagerank_over_many_blocks_of_edges_equals_the_fixed_point(spark):
+    links = [(u, b) for u in range(40) for b in range(12) if (u * 7 + b * b) % 5 < 2]
+    edges = spark.createDataFrame(links + links[:9], "user_id long, book_id long")
+    got = {r["book_id"]: r["score"] for r in graph.pagerank_bipartite(edges, block_edges=20).collect()}
+    users, books = sorted({u for u, _ in links}), sorted({b for _, b in links})
+    nodes = [("u", u) for u in users] + [("b", b) for b in books]
+    near = {v: [] for v in nodes}
+    for u, b in links:
+        near["u", u].append(("b", b))
+        near["b", b].append(("u", u))
+    score = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(200):
+        score = {v: 0.15 / len(nodes) + 0.85 * sum(score[w] / len(near[w]) for w in near[v]) for v in nodes}
+    assert got == {b: pytest.approx(score["b", b], rel=1e-7) for b in books}
+
+
+def test_a_bucketed_table_is_not_moved_to_be_grouped(spark):
+    with Scratch(spark, "test").bucketed(spark.range(100), "id", 3) as rows:
+        assert "Exchange" not in rows.groupBy("id").count()._jdf.queryExecution().toString()
+        assert rows.groupBy("id").count().count() == 100
