@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.session import Scratch, shared_dir
+from shelfmart.session import Scratch
 
 
 def item_audience(fact_ratings: DataFrame, seed: int = 1) -> DataFrame:
@@ -66,22 +66,23 @@ def also_read_multi_hop(fact_ratings: DataFrame, seed: int = 1, max_hops: int =
 
     A breadth-first search over the bipartite rating graph.  Users reached in an
     earlier hop are skipped: every book they rated was already reached.  Each
-    hop's frontier is written to the shared folder to cut lineage.
+    hop's frontier is written to the shared folder and read back: Spark knows
+    its size, and sorts no ratings to meet a few books.
     """
     spark = fact_ratings.sparkSession
-    shared_dir(spark)
+    scratch = Scratch(spark, "hops")
     edges = fact_ratings.select("user_id", "book_id")
-    visited_books = spark.createDataFrame([(seed, 0)], "book_id long, hops int")
+    visited_books = scratch.save(spark.range(1).select(F.lit(seed).cast("long").alias("book_id"), F.lit(0).alias("hops")), "seed")
     frontier = visited_books.select("book_id")
     visited_users = None
     for hop in range(1, max_hops + 1):
         users = edges.join(frontier, "book_id", "left_semi").select("user_id").distinct()
         if visited_users is not None:
             users = users.join(visited_users, "user_id", "left_anti")
-        users = users.checkpoint(eager=True)
+        users = scratch.save(users, "users")
         visited_users = users if visited_users is None else visited_users.unionByName(users)
         reached = edges.join(users, "user_id", "left_semi").select("book_id").distinct()
-        new_books = reached.join(visited_books.select("book_id"), "book_id", "left_anti").checkpoint(eager=True)
+        new_books = scratch.save(reached.join(visited_books.select("book_id"), "book_id", "left_anti"), "books")
         visited_books = visited_books.unionByName(new_books.withColumn("hops", F.lit(hop)))
         frontier = new_books
     return visited_books.where(F.col("hops") > 0)

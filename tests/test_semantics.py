@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.ordering import global_rank, tile_of_rank
 from shelfmart.functions.text import jaccard, python_trigrams, trigrams
-from shelfmart.operators import activity, catalog, graph, ingest, ranking, search
+from shelfmart.operators import activity, affinity, catalog, graph, ingest, ranking, search
 from shelfmart.operators.checks import IntegrityError
 from shelfmart.operators.merge import upsert
 from shelfmart.session import Scratch
@@ -275,3 +275,10 @@ def test_a_bucketed_table_is_not_moved_to_be_grouped(spark):
     with Scratch(spark, "test").bucketed(spark.range(100), "id", 3) as rows:
         assert "Exchange" not in rows.groupBy("id").count()._jdf.queryExecution().toString()
         assert rows.groupBy("id").count().count() == 100
+
+
+def test_hops_are_read_from_files_of_known_size(spark):
+    ratings = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3), (3, 3), (3, 4), (4, 4), (4, 5)], "user_id long, book_id long")
+    reached = affinity.also_read_multi_hop(ratings, seed=1, max_hops=3)
+    assert {(r["book_id"], r["hops"]) for r in reached.collect()} == {(2, 1), (3, 2), (4, 3)}
+    assert int(str(reached._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**6
