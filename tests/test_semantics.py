@@ -5,6 +5,7 @@ All rows below are small inputs made up for these tests.
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -282,3 +283,20 @@ def test_hops_are_read_from_files_of_known_size(spark):
     reached = affinity.also_read_multi_hop(ratings, seed=1, max_hops=3)
     assert {(r["book_id"], r["hops"]) for r in reached.collect()} == {(2, 1), (3, 2), (4, 3)}
     assert int(str(reached._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**6
+
+
+def test_closest_words_gather_no_pairs(spark):
+    words = ["fantastic", "fantasy", "fantasia", "plastic", "classic", "classics", "classical", "épique", "épisode", "of", "𝒜ngel"]
+    asked = ["fantasitc", "clasic", "épiqe", "off", "𝒜nge", "xyz"]
+    books = {w: 1 + i % 3 for i, w in enumerate(words)}
+    vocabulary = spark.createDataFrame(list(books.items()), "word string, books long")
+    closest = search.closest_words(spark.createDataFrame([(w,) for w in asked], "word string"), vocabulary)
+    expected = {}
+    for word in asked:
+        ours = python_trigrams(word)
+        near = [(-len(ours & t) / len(ours | t), -books[w], w) for w in words for t in [python_trigrams(w)]]
+        if -min(near)[0] >= 0.4:
+            expected[word] = min(near)[2]
+    assert {r["word"]: r["closest"] for r in closest.collect()} == expected
+    # The only rows ever grouped by two words would be the pairs.
+    assert not re.search(r"Aggregate \[word#\d+, other#\d+\]", closest._jdf.queryExecution().optimizedPlan().toString())
