@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.plans.warehouse import Warehouse, code_key, publish_once
+from shelfmart.plans.warehouse import Warehouse, code_key
 from shelfmart.sources import store
 from shelfmart.sources.raw import raw_path
 from shelfmart.sources.schemas import RAW_SCHEMAS
@@ -31,14 +31,26 @@ def file_statistics(rows: DataFrame, columns: tuple[str, ...] = COLUMNS) -> Data
 
 
 def _stored(wh: Warehouse, name: str) -> DataFrame | None:
-    """Statistics of all files of a raw table; only files that have none yet are read."""
-    found = None
-    for file, content in store.files(wh.spark, raw_path(wh.raw_dir, name)):
-        rows = wh.spark.read.schema(RAW_SCHEMAS[name]).parquet(file)
+    """Statistics of all files of a raw table; only files that have none yet are read, in one pass.
+
+    The files of a pass share their statistics.  If one of them was changed or
+    removed since, the others are read again.
+    """
+    spark, base = wh.spark, f"{wh.root}/outputs/profiles/{name}"
+    new = {store.input_key_of(code_key(), file, content): file for file, content in store.files(spark, raw_path(wh.raw_dir, name))}
+    paths = []
+    for child in store.list_children(spark, base):
+        read = (store.read_text(spark, f"{base}/{child}/_files") or "").split()
+        if read and new.keys() >= set(read):
+            paths.append(f"{base}/{child}")
+            new = {key: file for key, file in new.items() if key not in read}
+    if new:
+        rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(*new.values())
         rows = rows if "batch_no" in rows.columns else rows.withColumn("batch_no", F.lit(None).cast("int"))
-        statistics = publish_once(wh, f"profiles/{name}", store.input_key_of(code_key(), file, content), file_statistics(rows))
-        found = statistics if found is None else found.unionByName(statistics)
-    return found
+        paths.append(f"{base}/{store.new_version_name('p')}")
+        file_statistics(rows).write.parquet(paths[-1])
+        store.write_text(spark, f"{paths[-1]}/_files", "\n".join(new))
+    return spark.read.parquet(*paths) if paths else None
 
 
 def delivery_profile(wh: Warehouse) -> DataFrame:

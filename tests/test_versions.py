@@ -13,6 +13,7 @@ from shelfmart.operators import search
 from shelfmart.plans import jobs, profiles, showcase, updates
 from shelfmart.plans.sql_names import register_sql_names
 from shelfmart.plans.warehouse import LATEST, RatingsMerge, Warehouse
+from shelfmart.sources import store
 from shelfmart.sources.schemas import RATINGS_DELTA
 from tests.compare import assert_same_rows
 from tests.test_updates import folder, small_tables, write_lines, write_tables
@@ -118,6 +119,18 @@ def test_only_new_deliveries_are_profiled(spark):
     assert got["user_id"]["min_value"] == 0 and got["user_id"]["max_value"] == 299_999
 
 
+def test_files_that_arrive_together_are_profiled_in_one_pass(spark):
+    path = folder(spark, "passes")
+    write_tables(spark, path)
+    rows = spark.range(60).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("book_id"), F.lit(5).alias("rating"))
+    stored = lambda: store.list_children(spark, f"{Warehouse(spark, path).root}/outputs/profiles/ratings_raw")
+    for passes in (1, 2):
+        rows.repartition(6).write.mode("append").parquet(f"{path}/ratings_raw.parquet")
+        for _ in range(2):
+            counts = {r["row_count"] for r in profiles.delivery_profile(Warehouse(spark, path)).collect()}
+            assert counts == {60 * passes} and len(stored()) == passes
+
+
 def test_closest_words_equal_a_search_over_all_pairs(spark):
     draw = random.Random(2)
     word = lambda: "".join(draw.choices("abcde", k=draw.randint(1, 9)))
